@@ -84,3 +84,43 @@ def distinct_measure_counts(report: DataFrame, measures: Sequence[str]) -> DataF
         *[F.count_distinct(F.col(m)).cast("bigint").alias(m) for m in measures]
     )
     return counts.unpivot([], list(measures), "measure", "n_distinct")
+
+
+def _latest_posts_sql() -> str:
+    from forumlens.operators.posts import LATEST_POSTS_SQL
+
+    return LATEST_POSTS_SQL
+
+
+# Oracle SQL (DuckDB) for the dashboard tables over the raw ``posts`` table.
+DAILY_QUESTION_TREND_SQL = f"WITH p AS ({_latest_posts_sql()}),\n" + daily_trend_sql(1)
+DAILY_ANSWER_TREND_SQL = f"WITH p AS ({_latest_posts_sql()}),\n" + daily_trend_sql(2)
+
+MEASURE_SERIES_SQL = f"""
+WITH p AS ({_latest_posts_sql()}),
+r AS (SELECT CAST(year(creationdate) AS INTEGER) AS year,
+             count(*) FILTER (WHERE posttypeid = 1) AS q, count(*) FILTER (WHERE posttypeid = 2) AS a
+      FROM p GROUP BY 1 HAVING q > 0 AND a > 0)
+SELECT year, 'no_of_ques' AS measure, CAST(q AS BIGINT) AS value FROM r
+UNION ALL SELECT year, 'no_of_ans', CAST(a AS BIGINT) FROM r
+UNION ALL SELECT year, 'Number of Records', CAST(1 AS BIGINT) FROM r
+"""
+
+SLICE_REPORT_SQL = f"""
+WITH p AS ({_latest_posts_sql()})
+SELECT sites, CAST(count(*) FILTER (WHERE posttypeid = 2) AS BIGINT) AS ans,
+       CAST(count(*) FILTER (WHERE posttypeid = 1) AS BIGINT) AS ques
+FROM p WHERE sites IN ('alder', 'dune', 'kelp') GROUP BY sites HAVING ans > 0 AND ques > 0
+"""
+
+DISTINCT_MEASURE_COUNTS_SQL = (
+    f"WITH p AS ({_latest_posts_sql()}),\n"
+    + daily_trend_sql(1).replace("\nSELECT year,", ",\nt AS (SELECT year,", 1).replace(
+        "ORDER BY year", ")", 1
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{s}' AS measure, CAST(count(DISTINCT {s}) AS BIGINT) AS n_distinct FROM t"
+        for s in TREND_SITES
+    )
+)
