@@ -33,12 +33,39 @@ def parse_tags(tags: Column) -> Column:
 
 @lru_cache(maxsize=1)
 def default_stop_words() -> tuple[str, ...]:
-    """Spark's bundled English stop-word list (181 words)."""
+    """Spark's bundled English stop-word list (181 words).
+
+    Read from the machine-learning library that ships with PySpark, so no running
+    session is needed; falls back to asking the JVM.
+    """
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+
+    homes = [os.environ.get("SPARK_HOME", ""), os.path.dirname(pyspark.__file__)]
+    jars = [j for h in homes if h for j in glob.glob(os.path.join(h, "jars", "spark-mllib_*.jar"))]
+    for jar in jars[:1]:
+        with zipfile.ZipFile(jar) as z:
+            text = z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8")
+        return tuple(w for w in text.split("\n") if w)
     from pyspark.ml.feature import StopWordsRemover
 
     return tuple(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def clean_title_sql(column: str, stop_words: Sequence[str] | None = None) -> str:
+    """The same cleaning as :func:`clean_title`, as DuckDB SQL (used as a test oracle)."""
+    stops = list(default_stop_words() if stop_words is None else stop_words)
+    stop_list = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in stops) + "]::VARCHAR[]"
+    return (
+        "array_to_string(list_filter(string_split(regexp_replace(regexp_replace(lower("
+        f"{column}), '[/(){{}}\\[\\]|@,;]', ' ', 'g'), '[^0-9a-z #+_]', '', 'g'), ' '), "
+        f"lambda w: w <> '' AND NOT list_contains({stop_list}, w)), ' ')"
+    )
+
+
 def title_tokens(title: Column, stop_words: Sequence[str] | None = None) -> Column:
     """Cleaned title words as an array (repeats kept, empty pieces and stop words dropped).
 
