@@ -23,8 +23,14 @@ def read_table(spark: SparkSession, root: str, name: str, site: str | None = Non
 
 
 def latest_posts(spark: SparkSession, root: str, needed: Iterable[str] | None = None) -> DataFrame:
-    """Posts reduced to their greatest row per ``(sites, id)``, pruned to ``needed``."""
-    return greatest_per_key(read_table(spark, root, "posts"), needed=needed)
+    """Posts reduced to their greatest row per ``(sites, id)``, pruned to ``needed``.
+
+    Rows without a key are dropped first (no query can address them). Filtering the
+    key here, below the de-duplication, also makes every use of the result the same
+    plan, so a self-join of posts shares one de-duplication shuffle.
+    """
+    posts = read_table(spark, root, "posts").where(F.col("sites").isNotNull() & F.col("id").isNotNull())
+    return greatest_per_key(posts, needed=needed)
 
 
 def unique_rows(spark: SparkSession, root: str, name: str, columns: Iterable[str]) -> DataFrame:
