@@ -148,7 +148,7 @@ def read_dump_files(spark: SparkSession, paths: list[str], entity_name: str,
         .option("mode", "FAILFAST").schema(schema).load(paths)
     )
     name = file_name if file_name is not None else F.col("_metadata.file_path")
-    named = df.select("*", name.alias("file"))
-    return named.where(entity_of(F.col("file")) == F.lit(e.name)).select(
-        *[F.col(f"_{a}").alias(a) for a in e.attributes], site_of(F.col("file")).alias("sites"), "file"
+    named = df.select(*[F.col(f"_{a}").alias(a) for a in e.attributes], name.alias("_file"))
+    return named.where(entity_of(F.col("_file")) == F.lit(e.name)).select(
+        *e.attributes, site_of(F.col("_file")).alias("sites"), F.col("_file").alias("file")
     )
