@@ -8,7 +8,8 @@
   Parquet file each. Every file is read by exactly one micro-batch (the file source
   records it in the checkpoint); the batch appends its rows to the raw entity tables,
   its malformed row lines to quarantine and one log row per file, each under a
-  folder named by the batch id, so a replay rewrites rather than repeats.
+  folder named by the batch id, so a replay rewrites rather than repeats. Each raw
+  entity table is the union of its batch folders.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _ingest_sink(spark: SparkSession, out: str):
                        if r.entity is not None]
             for name in present:
                 raw, quarantine = dumps.parse_dump_lines(batch, name)
-                dumps.write_raw(raw, f"{out}/raw/{name}/batch={batch_id}", mode="overwrite")
+                raw.write.mode("overwrite").option("compression", "gzip").parquet(f"{out}/raw/{name}/batch={batch_id}")
                 quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}/batch={batch_id}")
             dumps.file_log(batch).write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
         finally:
@@ -79,8 +80,9 @@ def run_file_ingest(spark: SparkSession, incoming: str, out: str, checkpoint: st
 def read_ingest_log(spark: SparkSession, out: str) -> DataFrame:
     """``(file, entity, sites, n_rows, n_rejected)``, one row per ingested file."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log/batch=*").select(*[
-            c.split()[0] for c in LOG_SCHEMA.split(", ")])
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log").select(
+            "file", "entity", "sites", "n_rows", "n_rejected"
+        )
     except Exception:
         return spark.createDataFrame([], LOG_SCHEMA)
 
@@ -88,6 +90,6 @@ def read_ingest_log(spark: SparkSession, out: str) -> DataFrame:
 def read_ingested_raw(spark: SparkSession, out: str, entity_name: str) -> DataFrame:
     """The raw table of one entity as ingested so far (all batches)."""
     e = entity(entity_name)
-    return spark.read.schema(e.raw_schema()).parquet(f"{out}/raw/{e.name}/batch=*").select(*e.attributes, "sites")
+    return spark.read.schema(e.raw_schema()).parquet(f"{out}/raw/{e.name}").select(*e.attributes, "sites")
 
 
