@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from forumlens.functions import sentiment as S
 
-# Largest lexicon turned into literal maps; a lexicon is a small, fixed word list.
-MAX_LEXICON_WORDS = 200_000
+# Largest lexicon turned into literal maps inside the scoring expression; a larger
+# one is scored exactly by joins instead (see :func:`polarity_by_joins`).
+MAX_LEXICON_WORDS = 10_000
+
+
+def lexicon_fits_in_maps(lexicon: DataFrame) -> bool:
+    return lexicon.limit(MAX_LEXICON_WORDS + 1).count() <= MAX_LEXICON_WORDS
 
 
 def load_lexicon(lexicon: DataFrame) -> tuple[dict, dict, dict]:
     """``(polarity words, intensifiers, negators)`` as dicts, after a size check."""
     rows = lexicon.select("word", "kind", "value").limit(MAX_LEXICON_WORDS + 1).collect()
     if len(rows) > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_WORDS} words")
+        raise ValueError(f"lexicon has more than {MAX_LEXICON_WORDS} words; use polarity_by_joins")
     out: dict[str, dict] = {"polarity": {}, "intensifier": {}, "negator": {}}
     for r in rows:
         if r.kind in out and r.word is not None and r.value is not None:
@@ -38,7 +43,9 @@ def comment_polarity(comments: DataFrame, lexicon: DataFrame,
     ``scorer`` may replace the lexicon score: a function from the text column to a
     polarity column (for example a vectorised ``pandas_udf``).
     """
-    if scorer is None:
+    if scorer is None and not lexicon_fits_in_maps(lexicon):
+        scored = polarity_by_joins(comments, lexicon)
+    elif scorer is None:
         words, intens, negs = load_lexicon(lexicon)
         toks = S.tokens(F.col("text"))
         scored = comments.select("sites", "id", toks.alias("_toks")).select(
@@ -49,6 +56,40 @@ def comment_polarity(comments: DataFrame, lexicon: DataFrame,
     return scored.select("sites", "id", "polarity", S.sentiment_class(F.col("polarity")).alias("sentiment")).distinct()
 
 
+def polarity_by_joins(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(sites, id, polarity)`` with the same definition, for a lexicon of any size.
+
+    Tokens are exploded with their position and the one and two tokens before; the
+    lexicon joins by word (hits, intensifier and negators), hits are averaged per
+    comment, and comments without hits score 0 (null text stays null).
+    """
+    base = comments.select("sites", "id", S.tokens(F.col("text")).alias("_t"))
+    tok = base.select(
+        "sites", "id", F.posexplode("_t").alias("_i", "tok"), "_t"
+    ).select(
+        "sites", "id", "tok",
+        F.when(F.col("_i") >= 1, F.try_element_at("_t", F.col("_i"))).alias("prev"),
+        F.when(F.col("_i") >= 2, F.try_element_at("_t", F.col("_i") - 1)).alias("prev2"),
+    )
+
+    def kind(name: str, word: str, value: str) -> DataFrame:
+        return lexicon.where(F.col("kind") == name).select(F.col("word").alias(word), F.col("value").alias(value))
+
+    hits = (
+        tok.join(kind("polarity", "tok", "_v"), "tok")
+        .join(kind("intensifier", "prev", "_f"), "prev", "left")
+        .join(kind("negator", "prev", "_n1"), "prev", "left")
+        .join(kind("negator", "prev2", "_n2"), "prev2", "left")
+    )
+    boosted = F.when(F.col("_f").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_v") * F.col("_f")))) \
+        .otherwise(F.col("_v"))
+    negation = F.coalesce(F.col("_n1"), F.when(F.col("_f").isNotNull(), F.col("_n2")), F.lit(1.0))
+    means = hits.groupBy("sites", "id").agg(F.avg(boosted * negation).alias("_m"))
+    return base.join(means, ["sites", "id"], "left").select(
+        "sites", "id", F.when(F.col("_t").isNotNull(), F.round(F.coalesce(F.col("_m"), F.lit(0.0)), 6)).alias("polarity")
+    )
+
+
 def sentiment_per_site(scored: DataFrame) -> DataFrame:
     """Comments per site in each class, zero-filled; null classes count nowhere."""
     return scored.groupBy("sites").agg(

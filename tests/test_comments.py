@@ -54,3 +54,19 @@ def test_counts_sum_to_non_null_comments(spark, sf001):
     total = per_site.select(F.sum(F.col("positive_count") + F.col("negative_count")
                                   + F.col("very_positive_count") + F.col("very_negative_count"))).first()[0]
     assert total == scored.where(F.col("polarity").isNotNull()).count()
+
+
+def test_join_scoring_equals_map_scoring(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from forumlens.sources.tables import read_table
+
+    comments = read_table(spark, sf001, "comments")
+    lexicon = read_table(spark, sf001, "lexicon")
+    by_maps = C.comment_polarity(comments, lexicon).select("sites", "id", "polarity")
+    by_joins = C.polarity_by_joins(comments.select("sites", "id", "text").distinct(), lexicon)
+    a = {(r.sites, r.id): r.polarity for r in by_maps.collect()}
+    b = {(r.sites, r.id): r.polarity for r in by_joins.collect()}
+    assert a.keys() == b.keys()
+    assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
+    assert by_maps.where(F.col("polarity") != 0).count() > 0
