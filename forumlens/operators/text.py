@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from forumlens.functions.shipping import ship_by_value
 from forumlens.functions.text import clean_title, parse_tags, title_tokens
 
 
@@ -152,6 +153,7 @@ def approx_tag_counts(posts: DataFrame, counters: int = 2000) -> DataFrame:
     with more than that many occurrences is listed.
     """
     occ = tag_occurrences(titled_posts(posts))
+    ship_by_value(__name__)
     partial = occ.mapInPandas(_summaries(counters), "sites string, tag string, n long")
     summed = partial.groupBy("sites", "tag").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("sites").orderBy(F.desc("n"), F.asc("tag"))
