@@ -67,13 +67,15 @@ def raw_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def load_store(spark: SparkSession, root: str, entity_name: str, store_root: str) -> DataFrame:
     """Upsert one entity's dump batch into its stored table kept under ``store_root``.
 
-    The stored table under ``root`` becomes version 0 (if the store is empty); the
-    cast batch becomes the next complete version, which is returned.
+    The stored table under ``root``, reduced to one row per key, becomes version 0
+    (if the store is empty); the cast batch becomes the next complete version, which
+    is returned.
     """
     e = entity(entity_name)
     store = VersionedStore(spark, store_root)
     if not store.versions():
-        store.write_version(read_table(spark, root, table_name(e.name)).select(*e.typed_schema().names), 0)
+        stored = read_table(spark, root, table_name(e.name)).select(*e.typed_schema().names)
+        store.write_version(stored, 0, reduce_keys=True)
     raw, _ = dumps.parse_dump_lines(read_table(spark, root, "dump_lines"), e.name)
     out = store.upsert(conform(raw, e.name))
     log.info("%s store: %s", e.name, store.metrics)

@@ -103,7 +103,8 @@ def test_cast_rules(spark):
 def test_upsert_golden_and_idempotent(spark, tmp_folder):
     schema = "id long, v string, sites string"
     store = VersionedStore(spark, f"{tmp_folder}/store")
-    store.write_version(spark.createDataFrame([(1, "old", "a"), (2, "keep", "a")], schema), 0)
+    stored = spark.createDataFrame([(1, "old", "a"), (2, "keep", "a"), (2, "keep", "a"), (2, "gone", "a")], schema)
+    store.write_version(stored, 0, reduce_keys=True)
     batch = spark.createDataFrame([(1, "new", "a"), (3, "add", "a"), (3, "add", "a"), (None, "x", "a")], schema)
     first = sorted(map(tuple, store.upsert(batch).collect()))
     assert first == [(1, "new", "a"), (2, "keep", "a"), (3, "add", "a")]
