@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB running a query's reference SQL."""
+"""Comparing a Spark result with DuckDB running the SQL that states what a query returns."""
 
 from __future__ import annotations
 
