@@ -17,6 +17,11 @@ from forumlens.operators.posts import paired_counts
 from forumlens.schemas import VOTE_DOWN, VOTE_UP
 
 
+def votes_of_type(votes: DataFrame, type_id: int) -> DataFrame:
+    """Votes of one type (2 up, 3 down, 1 accept, ...)."""
+    return votes.where(F.col("votetypeid") == F.lit(type_id))
+
+
 def _typed_votes(votes: DataFrame, cols: Sequence[str], up: int, down: int) -> DataFrame:
     return votes.where(F.col("votetypeid").isin(up, down)).select(*cols).distinct()
 

@@ -152,3 +152,25 @@ def read_dump_files(spark: SparkSession, paths: list[str], entity_name: str,
     return named.where(entity_of(F.col("_file")) == F.lit(e.name)).select(
         *e.attributes, site_of(F.col("_file")).alias("sites"), F.col("_file").alias("file")
     )
+
+
+def read_all_sites(spark: SparkSession, root: str, entity_name: str) -> DataFrame:
+    """Gather one entity's XML files from every site under ``root`` (duplicates kept).
+
+    Both layouts are read: ``root/<site>.<domain>/<Entity>.xml`` and
+    ``root/<Entity>_<site>.xml``; entity names match without case.
+    """
+    e = entity(entity_name)
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = []
+    for pattern in (f"{root.rstrip('/')}/*/*.xml", f"{root.rstrip('/')}/*.xml"):
+        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []:
+            name = status.getPath().getName()
+            stem = name.split("_", 1)[0].split(".", 1)[0]
+            if stem.lower() == e.name.lower():
+                paths.append(status.getPath().toString())
+    if not paths:
+        return spark.createDataFrame([], e.raw_schema()).withColumn("file", F.lit(None).cast("string"))
+    return read_dump_files(spark, sorted(paths), e.name)

@@ -36,3 +36,21 @@ def latest_posts(spark: SparkSession, root: str, needed: Iterable[str] | None =
 def unique_rows(spark: SparkSession, root: str, name: str, columns: Iterable[str]) -> DataFrame:
     """A table whose repeated keys are exact copies, one row per ``(sites, id)``."""
     return distinct_rows(read_table(spark, root, name), list(columns))
+
+
+def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV of countries and codes as ``(name, country_code)``.
+
+    Expects the columns ``Name`` and ``country-code``; codes stay strings, so
+    leading zeros survive.
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    lower = {c.lower(): c for c in raw.columns}
+    return raw.select(
+        F.col(f"`{lower['name']}`").alias("name"), F.col(f"`{lower['country-code']}`").alias("country_code")
+    )
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """``(n_rows)``: the number of rows about to be loaded, as a one-row table."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"))

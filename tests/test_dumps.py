@@ -111,3 +111,38 @@ def test_upsert_golden_and_idempotent(spark, tmp_folder):
     assert store.metrics["rows_loaded"] == 3 and store.metrics["rows_rejected"] == 1
     again = sorted(map(tuple, store.upsert(batch).collect()))
     assert again == first and store.versions() == [0, 1, 2]
+
+
+def test_read_all_sites_both_layouts(spark, tmp_folder):
+    import os
+
+    from forumlens.sources.dumps import read_all_sites
+
+    # Made-up dump files in both layouts, with a byte-order mark, CRLF endings and a
+    # record spread over two lines.
+    text = ('﻿<?xml version="1.0" encoding="utf-8"?>\r\n<posts>\r\n'
+            '  <row Id="1" PostTypeId="1" Title="" Body=" &lt;p&gt;a  b&lt;/p&gt;&#xA;" '
+            'Tags="&lt;c++&gt;&lt;x-y&gt;" CreationDate="2018-01-01T23:59:00.123" />\r\n'
+            '  <row Id="2" PostTypeId="2"\r\n   ParentID="1" Title="007" />\r\n</posts>\r\n')
+    os.makedirs(f"{tmp_folder}/ai.example.com")
+    with open(f"{tmp_folder}/ai.example.com/Posts.xml", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    with open(f"{tmp_folder}/Posts_ai.xml", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    with open(f"{tmp_folder}/Votes_ai.xml", "w", encoding="utf-8", newline="") as f:
+        f.write('<votes>\n  <row Id="1" PostId="1" VoteTypeId="2" />\n</votes>\n')
+    rows = read_all_sites(spark, tmp_folder, "posts").collect()
+    assert len(rows) == 4 and {r.sites for r in rows} == {"ai"}
+    one = [r for r in rows if r.Id == "1"][0]
+    assert (one.Title, one.Body, one.Tags) == ("", " <p>a  b</p>\n", "<c++><x-y>")
+    two = [r for r in rows if r.Id == "2"][0]
+    assert (two.ParentId, two.Title, two.Body) == ("1", "007", None)
+
+
+def test_country_codes_csv_keeps_leading_zeros(spark, tmp_folder):
+    from forumlens.sources.tables import read_country_codes
+
+    with open(f"{tmp_folder}/codes.csv", "w") as f:
+        f.write("Name,country-code\nArgentina,032\nOman,512\n")
+    got = sorted(map(tuple, read_country_codes(spark, f"{tmp_folder}/codes.csv").collect()))
+    assert got == [("Argentina", "032"), ("Oman", "512")]
