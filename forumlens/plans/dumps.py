@@ -72,7 +72,7 @@ def load_store(spark: SparkSession, root: str, entity_name: str, store_root: str
     is returned.
     """
     e = entity(entity_name)
-    store = VersionedStore(spark, store_root)
+    store = VersionedStore(spark, store_root, key=e.key)
     if not store.versions():
         stored = read_table(spark, root, table_name(e.name)).select(*e.typed_schema().names)
         store.write_version(stored, 0, reduce_keys=True)

@@ -34,7 +34,7 @@ _BOOL = T.BooleanType()
 
 @dataclass(frozen=True)
 class Entity:
-    """One dump entity: its file name stem, typed columns and key."""
+    """One dump entity: its file name stem, typed columns and primary key (typed names)."""
 
     name: str
     columns: tuple[tuple[str, T.DataType], ...]
@@ -81,22 +81,22 @@ ENTITIES: dict[str, Entity] = {
         Entity("Comments", (
             ("Id", _BIG), ("PostId", _BIG), ("Score", _INT), ("Text", _STR),
             ("CreationDate", _TS), ("UserId", _BIG),
-        )),
+        ), key=("sites", "id", "postid")),
         Entity("Votes", (
             ("Id", _BIG), ("PostId", _BIG), ("VoteTypeId", _INT), ("CreationDate", _TS),
-        )),
+        ), key=("sites", "id", "postid")),
         Entity("Badges", (
             ("Id", _BIG), ("UserId", _BIG), ("Name", _STR), ("Date", _TS), ("Class", _INT),
             ("TagBased", _BOOL),
-        )),
+        ), key=("sites", "id", "userid")),
         Entity("Tags", (
             ("Id", _BIG), ("TagName", _STR), ("Count", _INT), ("ExcerptPostId", _BIG),
             ("WikiPostId", _BIG),
-        )),
+        ), key=("sites", "id", "tagname")),
         Entity("PostLinks", (
             ("Id", _BIG), ("CreationDate", _TS), ("PostId", _BIG), ("RelatedPostId", _BIG),
             ("LinkTypeId", _INT),
-        )),
+        ), key=("sites", "id", "postid")),
         Entity("PostHistory", (
             ("Id", _BIG), ("PostHistoryTypeId", _INT), ("PostId", _BIG), ("RevisionGUID", _STR),
             ("CreationDate", _TS), ("UserId", _BIG), ("Text", _STR), ("CloseReasonId", _INT),
