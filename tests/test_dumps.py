@@ -146,3 +146,59 @@ def test_country_codes_csv_keeps_leading_zeros(spark, tmp_folder):
         f.write("Name,country-code\nArgentina,032\nOman,512\n")
     got = sorted(map(tuple, read_country_codes(spark, f"{tmp_folder}/codes.csv").collect()))
     assert got == [("Argentina", "032"), ("Oman", "512")]
+
+
+def _cast(value, spark_type):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    if value is None or isinstance(spark_type, T.StringType):
+        return value
+    if isinstance(spark_type, (T.IntegerType, T.LongType)):
+        if not re.fullmatch(r"[+-]?[0-9]+", value):
+            return None
+        n = int(value)
+        bits = 31 if isinstance(spark_type, T.IntegerType) else 63
+        return n if -(2 ** bits) <= n < 2 ** bits else None
+    if isinstance(spark_type, T.TimestampNTZType):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", value):
+            return None
+        try:
+            return dt.datetime.fromisoformat(value)
+        except ValueError:
+            return None
+    if isinstance(spark_type, T.BooleanType):
+        return {"true": True, "false": False}.get(value.lower())
+    raise TypeError(spark_type)
+
+
+def _typed_key(r):
+    return tuple((x is None, str(x)) for x in r)
+
+
+def _greatest(rows, names, key):
+    others = [i for i, n in enumerate(names) if n not in key]
+    kidx = [names.index(k) for k in key]
+    best = {}
+    for r in rows:
+        k = tuple(r[i] for i in kidx)
+        order = tuple((0,) if r[i] is None else (1, r[i]) for i in others)
+        if k not in best or order > best[k][0]:
+            best[k] = (order, r)
+    return {k: r for k, (_, r) in best.items()}
+
+
+@pytest.mark.parametrize("name", ["Posts", "Users", "Comments", "Votes", "Badges", "Tags", "PostLinks", "PostHistory"])
+def test_store_load_matches_brute_force(spark, dump_case, name):
+    root, (raw, _) = dump_case
+    e = entity(name)
+    names = e.typed_schema().names
+    types = [t for _, t in e.columns]
+    batch = [tuple(_cast(v, t) for v, t in zip(r[:-1], types)) + (r[-1],) for r in raw.get(name, [])]
+    batch = [r for r in batch if all(r[names.index(k)] is not None for k in e.key)]
+    stored = duckdb.sql(f"SELECT {', '.join(names)} FROM '{root}/{name.lower()}.parquet'").fetchall()
+    merged = _greatest(stored, names, e.key)
+    merged.update(_greatest(batch, names, e.key))
+    got = getattr(jobs, f"load_{name.lower()}_store")(spark, root).select(*names).collect()
+    assert sorted(map(tuple, got), key=_typed_key) == sorted(merged.values(), key=_typed_key)
