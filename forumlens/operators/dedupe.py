@@ -59,12 +59,3 @@ def distinct_rows(df: DataFrame, columns: Sequence[str], key: Sequence[str] = SI
     cols = list(dict.fromkeys([*key, *columns]))
     return df.select(*cols).distinct()
 
-
-def latest_rows_sql(table: str, columns: Sequence[str], key: Sequence[str] = SITE_KEY) -> str:
-    """SQL (valid in DuckDB) keeping the greatest row per key; used as a test oracle."""
-    order = ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in key)
-    part = ", ".join(key)
-    return (
-        f"SELECT * FROM {table} QUALIFY row_number() OVER "
-        f"(PARTITION BY {part} ORDER BY {order}) = 1"
-    )

@@ -204,5 +204,3 @@ FROM p q JOIN p a ON a.sites = q.sites AND a.id = q.acceptedanswerid
 WHERE q.posttypeid = 1 AND a.posttypeid = 2
 GROUP BY q.sites
 """
-
-RESPONSE_TIME_QUANTILES_NOTE = "approximate; checked by rank tolerance rather than SQL equality"

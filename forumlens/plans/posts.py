@@ -7,7 +7,6 @@ the query's DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlens.operators import dashboards
 from forumlens.operators import posts as P
