@@ -19,3 +19,24 @@ CASES = [
 def test_posts_queries_match_sql(spark, data_root, query, sql, ordered, which):
     root = f"{data_root}/{which}"
     assert_same(query(spark, root), duck(root), sql, ordered)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_quantiles_within_rank_tolerance(spark, data_root, which):
+    root = f"{data_root}/{which}"
+    gaps_sql = P.RESPONSE_TIME_SQL.replace(
+        "SELECT sites, avg(gap)::DOUBLE AS days, stddev_samp(gap)::DOUBLE AS stdev FROM g GROUP BY sites",
+        "SELECT sites, gap FROM g")
+    gaps = {}
+    for s, g in duck(root).sql(gaps_sql).fetchall():
+        gaps.setdefault(s, []).append(g)
+    rows = jobs.response_time_quantiles_approx(spark, root).collect()
+    assert {r.sites for r in rows} == set(gaps)
+    for r in rows:
+        values = sorted(gaps[r.sites])
+        n = len(values)
+        assert r.n_pairs == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions, f"{v} is not a gap of {r.sites}"
+            assert any(abs(p - q * n) <= 0.01 * n + 1 for p in positions)
