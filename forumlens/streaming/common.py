@@ -17,9 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from forumlens.sources.store import VersionedStore
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files matching ``pattern`` in ``folder`` as they arrive."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 1,
+                schema=None) -> DataFrame:
+    """Stream the Parquet files matching ``pattern`` in ``folder`` as they arrive.
+
+    Without ``schema`` it is read from the files already present.
+    """
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
