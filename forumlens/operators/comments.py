@@ -20,15 +20,12 @@ from forumlens.functions import sentiment as S
 MAX_LEXICON_WORDS = 10_000
 
 
-def lexicon_fits_in_maps(lexicon: DataFrame) -> bool:
-    return lexicon.limit(MAX_LEXICON_WORDS + 1).count() <= MAX_LEXICON_WORDS
+def _lexicon_rows(lexicon: DataFrame) -> list:
+    """At most ``MAX_LEXICON_WORDS + 1`` lexicon rows (one more tells it is too large)."""
+    return lexicon.select("word", "kind", "value").limit(MAX_LEXICON_WORDS + 1).collect()
 
 
-def load_lexicon(lexicon: DataFrame) -> tuple[dict, dict, dict]:
-    """``(polarity words, intensifiers, negators)`` as dicts, after a size check."""
-    rows = lexicon.select("word", "kind", "value").limit(MAX_LEXICON_WORDS + 1).collect()
-    if len(rows) > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_WORDS} words; use polarity_by_joins")
+def _as_dicts(rows: list) -> tuple[dict, dict, dict]:
     out: dict[str, dict] = {"polarity": {}, "intensifier": {}, "negator": {}}
     for r in rows:
         if r.kind in out and r.word is not None and r.value is not None:
@@ -36,6 +33,14 @@ def load_lexicon(lexicon: DataFrame) -> tuple[dict, dict, dict]:
     return out["polarity"], out["intensifier"], out["negator"]
 
 
+def load_lexicon(lexicon: DataFrame) -> tuple[dict, dict, dict]:
+    """``(polarity words, intensifiers, negators)`` as dicts, after a size check."""
+    rows = _lexicon_rows(lexicon)
+    if len(rows) > MAX_LEXICON_WORDS:
+        raise ValueError(f"lexicon has more than {MAX_LEXICON_WORDS} words; use polarity_by_joins")
+    return _as_dicts(rows)
+
+
 def comment_polarity(comments: DataFrame, lexicon: DataFrame,
                      scorer: Callable[[Column], Column] | None = None) -> DataFrame:
     """``(sites, id, polarity, sentiment)``, one row per comment.
@@ -43,10 +48,11 @@ def comment_polarity(comments: DataFrame, lexicon: DataFrame,
     ``scorer`` may replace the lexicon score: a function from the text column to a
     polarity column (for example a vectorised ``pandas_udf``).
     """
-    if scorer is None and not lexicon_fits_in_maps(lexicon):
+    rows = _lexicon_rows(lexicon) if scorer is None else []
+    if scorer is None and len(rows) > MAX_LEXICON_WORDS:
         scored = polarity_by_joins(comments, lexicon)
     elif scorer is None:
-        words, intens, negs = load_lexicon(lexicon)
+        words, intens, negs = _as_dicts(rows)
         toks = S.tokens(F.col("text"))
         scored = comments.select("sites", "id", toks.alias("_toks")).select(
             "sites", "id", S.polarity(F.col("_toks"), words, intens, negs).alias("polarity")

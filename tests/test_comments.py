@@ -70,3 +70,14 @@ def test_join_scoring_equals_map_scoring(spark, sf001):
     assert a.keys() == b.keys()
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
     assert by_maps.where(F.col("polarity") != 0).count() > 0
+
+
+def test_large_lexicon_switches_to_joins(spark, sf001, monkeypatch):
+    from forumlens.sources.tables import read_table
+
+    comments = read_table(spark, sf001, "comments")
+    lexicon = read_table(spark, sf001, "lexicon")
+    by_maps = sorted(map(tuple, C.comment_polarity(comments, lexicon).collect()), key=str)
+    monkeypatch.setattr(C, "MAX_LEXICON_WORDS", 5)
+    by_joins = sorted(map(tuple, C.comment_polarity(comments, lexicon).collect()), key=str)
+    assert by_joins == by_maps
