@@ -204,3 +204,33 @@ FROM p q JOIN p a ON a.sites = q.sites AND a.id = q.acceptedanswerid
 WHERE q.posttypeid = 1 AND a.posttypeid = 2
 GROUP BY q.sites
 """
+
+
+def first_answer_latency_by_tag(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """``(sites, tag, questions, mean_days, median_days)`` over answered questions.
+
+    A question's latency is the calendar days from it to its earliest answer (an
+    answer whose ``parentid`` names it on the same site; negative gaps kept). Answers
+    are reduced to their earliest date per question with map-side combining, so a
+    question with many answers is no hot key; each question counts once per distinct
+    tag. ``median_days`` is approximate (bounded memory per group, rank error at most
+    ``1 / accuracy``).
+    """
+    from forumlens.functions.text import parse_tags
+
+    q = posts.where(_is(QUESTION)).select("sites", "id", F.col("creationdate").alias("asked"), "tags")
+    first = (
+        posts.where(_is(ANSWER) & F.col("parentid").isNotNull())
+        .groupBy("sites", F.col("parentid").alias("id"))
+        .agg(F.min("creationdate").alias("answered"))
+    )
+    gaps = q.join(first, ["sites", "id"]).select(
+        "sites",
+        F.explode(F.array_distinct(parse_tags(F.col("tags")))).alias("tag"),
+        F.datediff(F.to_date("answered"), F.to_date("asked")).alias("days"),
+    )
+    return gaps.groupBy("sites", "tag").agg(
+        F.count("*").alias("questions"),
+        F.avg("days").alias("mean_days"),
+        F.percentile_approx("days", 0.5, accuracy).cast("int").alias("median_days"),
+    )

@@ -56,6 +56,13 @@ def accepted_answer_words(spark: SparkSession, root: str) -> DataFrame:
     return P.accepted_answer_words(latest_posts(spark, root, (*_PAIR_COLS, "body")))
 
 
+def first_answer_latency_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from question to its first answer per site and tag: count, mean and approximate median."""
+    return P.first_answer_latency_by_tag(
+        latest_posts(spark, root, ("posttypeid", "parentid", "creationdate", "tags"))
+    )
+
+
 def daily_question_trend(spark: SparkSession, root: str) -> DataFrame:
     """Questions per active day, one row per year and one column per site."""
     return dashboards.daily_trend(latest_posts(spark, root, _COUNT_COLS), kind=1)

@@ -40,3 +40,26 @@ def test_quantiles_within_rank_tolerance(spark, data_root, which):
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions, f"{v} is not a gap of {r.sites}"
             assert any(abs(p - q * n) <= 0.01 * n + 1 for p in positions)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_first_answer_latency_by_tag(spark, data_root, which):
+    root = f"{data_root}/{which}"
+    sql = f"""
+    WITH p AS ({P.LATEST_POSTS_SQL}),
+    f AS (SELECT sites, parentid AS id, min(creationdate) AS answered FROM p
+          WHERE posttypeid = 2 AND parentid IS NOT NULL GROUP BY 1, 2),
+    g AS (SELECT DISTINCT q.sites, q.id, unnest(regexp_extract_all(translate(q.tags, '><', ' '), '\\S+')) AS tag,
+                 date_diff('day', CAST(q.creationdate AS DATE), CAST(f.answered AS DATE)) AS days
+          FROM p q JOIN f ON f.sites = q.sites AND f.id = q.id WHERE q.posttypeid = 1)
+    SELECT sites, tag, list(days) FROM g GROUP BY 1, 2"""
+    want = {(s, t): sorted(d) for s, t, d in duck(root).sql(sql).fetchall()}
+    rows = jobs.first_answer_latency_by_tag(spark, root).collect()
+    assert {(r.sites, r.tag) for r in rows} == set(want)
+    for r in rows:
+        days = want[(r.sites, r.tag)]
+        n = len(days)
+        assert r.questions == n
+        assert r.mean_days == pytest.approx(sum(days) / n)
+        positions = [i + 1 for i, x in enumerate(days) if x == r.median_days]
+        assert positions and any(abs(p - 0.5 * n) <= 0.01 * n + 1 for p in positions)
