@@ -234,3 +234,46 @@ def first_answer_latency_by_tag(posts: DataFrame, accuracy: int = 10_000) -> Dat
         F.avg("days").alias("mean_days"),
         F.percentile_approx("days", 0.5, accuracy).cast("int").alias("median_days"),
     )
+
+
+def accepted_share_by_tag(posts: DataFrame) -> DataFrame:
+    """``(sites, tag, answered, accepted, share)`` over questions with at least one answer.
+
+    ``answered`` counts questions that some answer (``parentid``) names on the same
+    site; ``accepted`` those among them whose ``acceptedanswerid`` names an answer of
+    the site; ``share = accepted / answered``. Each question counts once per
+    distinct tag. Answers are reduced to distinct question ids first (map-side), so
+    a question with many answers is no hot key.
+    """
+    from forumlens.functions.text import parse_tags
+
+    answers = posts.where(_is(ANSWER))
+    answered_ids = answers.where(F.col("parentid").isNotNull()).select(
+        "sites", F.col("parentid").alias("id")
+    ).distinct()
+    answer_ids = answers.select("sites", F.col("id").alias("acceptedanswerid"), F.lit(True).alias("_ok"))
+    q = posts.where(_is(QUESTION)).select("sites", "id", "acceptedanswerid", "tags")
+    answered = q.join(answered_ids, ["sites", "id"], "left_semi")
+    flagged = answered.join(answer_ids, ["sites", "acceptedanswerid"], "left")
+    per_tag = flagged.select(
+        "sites", F.explode(F.array_distinct(parse_tags(F.col("tags")))).alias("tag"),
+        F.coalesce(F.col("_ok"), F.lit(False)).alias("_ok"),
+    ).groupBy("sites", "tag").agg(
+        F.count("*").alias("answered"), F.count_if(F.col("_ok")).alias("accepted")
+    )
+    return per_tag.select("sites", "tag", "answered", "accepted",
+                          (F.col("accepted") / F.col("answered")).alias("share"))
+
+
+ACCEPTED_SHARE_BY_TAG_SQL = f"""
+WITH p AS ({LATEST_POSTS_SQL}),
+q AS (SELECT * FROM p WHERE posttypeid = 1
+      AND EXISTS (SELECT 1 FROM p a WHERE a.posttypeid = 2 AND a.sites = p.sites AND a.parentid = p.id)),
+f AS (SELECT q.sites, q.id, q.tags,
+             EXISTS (SELECT 1 FROM p a WHERE a.posttypeid = 2 AND a.sites = q.sites AND a.id = q.acceptedanswerid) AS ok
+      FROM q),
+t AS (SELECT DISTINCT sites, id, ok, unnest(regexp_extract_all(translate(tags, '><', ' '), '\\S+')) AS tag FROM f)
+SELECT sites, tag, CAST(count(*) AS BIGINT) AS answered, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS accepted,
+       (count(*) FILTER (WHERE ok))::DOUBLE / count(*) AS share
+FROM t GROUP BY 1, 2
+"""

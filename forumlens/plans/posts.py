@@ -63,6 +63,13 @@ def first_answer_latency_by_tag(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def accepted_share_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Share of answered questions with an accepted answer, per site and tag."""
+    return P.accepted_share_by_tag(
+        latest_posts(spark, root, ("posttypeid", "parentid", "acceptedanswerid", "tags"))
+    )
+
+
 def daily_question_trend(spark: SparkSession, root: str) -> DataFrame:
     """Questions per active day, one row per year and one column per site."""
     return dashboards.daily_trend(latest_posts(spark, root, _COUNT_COLS), kind=1)

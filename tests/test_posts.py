@@ -11,6 +11,7 @@ CASES = [
     (jobs.accepted_answers, P.ACCEPTED_ANSWERS_SQL, False),
     (jobs.response_time, P.RESPONSE_TIME_SQL, False),
     (jobs.accepted_answer_words, P.ACCEPTED_ANSWER_WORDS_SQL, False),
+    (jobs.accepted_share_by_tag, P.ACCEPTED_SHARE_BY_TAG_SQL, False),
 ]
 
 
