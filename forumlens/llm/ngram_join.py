@@ -214,7 +214,8 @@ def similar_pairs(docs: DataFrame, groups: DataFrame) -> DataFrame:
             columns = [batch[c] for c in ("doc_id", "component", "block", "blocks")]
             yield pa.RecordBatch.from_arrays([*columns, grams], ["doc_id", "component", "block", "blocks", "grams"])
 
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
+    # grouped documents grow with the corpus, so they are never broadcast
+    texts = docs.select("doc_id", "text").join(placed.hint("merge"), F.col("doc_id") == F.col("node"))
     sets = texts.select("doc_id", "component", "block", "blocks", "text").mapInArrow(sets_of, schema)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = sets.withColumn("other", other).select(
