@@ -28,6 +28,8 @@ SPLIT_PATTERN = (
 
 # Entries kept by each in-memory cache of a worker; a full cache starts afresh.
 CACHE_ENTRIES = 1 << 19
+# Texts whose ids are held at once before they are handed back to Spark.
+TEXTS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,6 +38,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
 class PieceEncoder:
     """Encodes single pieces to the ids that byte-pair merging by rank would give."""
 
@@ -163,13 +171,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     Null and empty texts give no ids. Whole texts are encoded, however long. Special
     tokens are ordinary text. An existing column ``into`` is replaced; all others stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    # a worker keeps the pieces it has seen beside the broadcast ranks, for its next tasks
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = PackedPieces(shared.value).__getitem__
+        if "pieces" not in shared.value:
+            shared.value["pieces"] = PackedPieces(shared.value["ranks"])
+        ids_of = shared.value["pieces"].__getitem__
         pieces = regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.array([b"".join(map(ids_of, pieces(t.as_py() or ""))) for t in batch], pa.binary())
 
     return docs.withColumn(into, encoded(F.col(f"`{text}`")))
@@ -185,7 +196,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", int
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_of = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = (np.frombuffer(x.as_py() or b"", dtype="<u4").tolist() for x in batch)
             yield pa.array([b"".join(map(token_of, x)) for x in ids], pa.binary())
 
