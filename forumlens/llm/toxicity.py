@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Documents that a model is fitted on, at most; they are read by the driver.
-FIT_DOCUMENTS = 10_000
+FIT_DOCUMENTS = 6_000
 
 SENTENCE_END = re.compile(r"[.!?\n\r]+")
 WORD = re.compile(r"\w+")
@@ -78,22 +78,24 @@ def fit_sentences(texts: list[str | None], toxic: list[int], rounds: int = 150,
     with an L1 penalty, so that a weight has to explain about ``least`` documents.
     """
     words: dict[str, int] = {}
-    token, sentence_of, document_of = [], [], []
+    token, sentence_of, document_of, found_in = [], [], [], []
     for document, text in enumerate(texts):
+        first = len(token)
         for sentence in SENTENCE_END.split((text or "").lower()):
             if sentence.strip():
                 own = {words.setdefault(f, len(words)) for w in set(WORD.findall(sentence)) for f in features(w)}
                 token.append(np.fromiter(own, np.int32, len(own)))
                 sentence_of.append(len(own))
                 document_of.append(document)
+        found_in += [np.unique(np.concatenate(token[first:]))] if len(token) > first else []
     if not document_of or len(set(toxic)) < 2:
         rate = (sum(toxic) + 0.5) / (len(toxic) + 1)
         return SentenceModel({}, math.log(rate / (1 - rate)))
     tokens = np.concatenate(token)
     sentences = np.repeat(np.arange(len(sentence_of), dtype=np.int32), sentence_of)
     documents = np.array(document_of, dtype=np.int32)
-    pairs = np.unique(tokens.astype(np.int64) * len(texts) + documents[sentences])
-    common = np.bincount(pairs // len(texts), minlength=len(words)) >= least
+    common = np.bincount(np.concatenate(found_in), minlength=len(words)) >= least
+    del token, found_in
     renamed = np.cumsum(common, dtype=np.int32) - 1
     sentences, tokens = sentences[common[tokens]], renamed[tokens[common[tokens]]]
     size = int(common.sum())
