@@ -77,8 +77,7 @@ def title_tokens(title: Column, stop_words: Sequence[str] | None = None) -> Colu
         F.regexp_replace(F.lower(title), TITLE_SPACE_CHARS, " "), TITLE_DROP_CHARS, ""
     )
     words = F.split(cleaned, " ", -1)
-    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
-    return F.filter(words, lambda w: (w != F.lit("")) & ~F.array_contains(stop_arr, w))
+    return F.filter(words, lambda w: ~w.isin("", *stops))
 
 
 def clean_title(title: Column, stop_words: Sequence[str] | None = None) -> Column:

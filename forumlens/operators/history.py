@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forumlens.schemas import LINK_DUPLICATE, LINK_LINKED
 
 # History type codes of edits: edit title (4), edit body (5), edit tags (6),
-# suggested edit applied (24) and post tweeted (25) as the dump lists them.
+# and the later codes 24 and 25, which the dump also uses for changes to a post.
 EDIT_TYPES = (4, 5, 6, 24, 25)
 CLOSE_TYPE = 10
 

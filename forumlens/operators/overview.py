@@ -36,7 +36,7 @@ def site_overview(posts: DataFrame, votes: DataFrame, comments: DataFrame,
         F.count("*").alias("accepted"),
         F.avg(F.datediff(F.to_date("answered"), F.to_date("asked"))).alias("response_days"),
     )
-    v = votes.where(F.col("votetypeid").isin(VOTE_UP, VOTE_DOWN)).select("sites", "id", "votetypeid").distinct()
+    v = votes.select("sites", "id", "votetypeid").distinct()
     vote_counts = v.groupBy("sites").agg(
         F.count_if(F.col("votetypeid") == VOTE_UP).alias("upvotes"),
         F.count_if(F.col("votetypeid") == VOTE_DOWN).alias("downvotes"),

@@ -46,7 +46,7 @@ def run_comments_reports(spark: SparkSession, root: str, out_dir: str) -> DataFr
     comments = read_table(spark, root, "comments")
     write_report(C.comment_score_per_site(comments), f"{out_dir}/avg_score_per_site")
     scored = materialize(
-        C.comment_polarity(comments, read_table(spark, root, "lexicon")), f"{out_dir}/_work/scored"
+        C.comment_polarity(comments, read_table(spark, root, "lexicon")), new_run_folder(spark, "scored")
     )
     dist = C.sentiment_distribution(scored)
     for cls in S.CLASSES:

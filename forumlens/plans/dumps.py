@@ -99,8 +99,3 @@ load_badges_store = _load_query("Badges")
 load_tags_store = _load_query("Tags")
 load_postlinks_store = _load_query("PostLinks")
 load_posthistory_store = _load_query("PostHistory")
-
-
-def upsert_external_store(spark: SparkSession, root: str) -> DataFrame:
-    """Load the typed posts table into a keyed store, upsert the dump batch, read it back."""
-    return load_store(spark, root, "Posts", new_run_folder(spark, "keyed_store_posts"))

@@ -107,7 +107,7 @@ def run_posts_reports(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     de-duplicated posts are written once and shared by all five reports.
     """
     posts = materialize(
-        latest_posts(spark, root, (*_PAIR_COLS, "body")), f"{out_dir}/_work/latest_posts"
+        latest_posts(spark, root, (*_PAIR_COLS, "body")), new_run_folder(spark, "latest_posts")
     )
     per_year = P.qa_per_year(posts)
     write_report(per_year, f"{out_dir}/qa_per_year")

@@ -51,7 +51,7 @@ def top100_reputation(spark: SparkSession, root: str) -> DataFrame:
 def run_users_reports(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """The users report job.
 
-    Resolves locations once (written under ``out_dir/_work`` and shared by all
+    Resolves locations once (written once and shared by all
     reports), writes ``user_base``, ``reputation_base``, ``highest_reputation`` and
     ``top100_rep`` as header CSV, writes ``rules_without_code`` listing rules whose
     country has no code (their users could never be reported), and returns the
@@ -64,7 +64,7 @@ def run_users_reports(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     for row in spark.read.option("header", "true").csv(f"{out_dir}/rules_without_code").collect():
         log.warning("location rule %s maps to %r, which has no country code", row.pattern, row.country)
     located = materialize(
-        G.resolve_country(read_table(spark, root, "users"), rules), f"{out_dir}/_work/located_users"
+        G.resolve_country(read_table(spark, root, "users"), rules), new_run_folder(spark, "located_users")
     )
     per_country = G.users_per_country(located, codes)
     write_report(per_country, f"{out_dir}/user_base")

@@ -17,19 +17,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from forumlens.sources.store import VersionedStore
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 1,
+def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 100,
                 schema=None) -> DataFrame:
-    """Stream the Parquet files matching ``pattern`` in ``folder`` as they arrive.
+    """Stream the Parquet files, or folders of part files, that match ``pattern`` in ``folder``.
 
     Without ``schema`` it is read from the files already present.
     """
+    if not set(pattern) & set("*?[{"):  # a single file can only be streamed through a glob
+        pattern = f"[{pattern[0]}]{pattern[1:]}"
+    path = f"{folder.rstrip('/')}/{pattern}"
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(path)
     )
 
 

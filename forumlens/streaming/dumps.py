@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +84,9 @@ def read_ingest_log(spark: SparkSession, out: str) -> DataFrame:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log").select(
             "file", "entity", "sites", "n_rows", "n_rejected"
         )
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
