@@ -7,15 +7,12 @@ negator right before the hit, or right before that intensifier, multiplies it by
 the negator's value. Polarity is the mean of the hits rounded half away from zero to
 6 places, 0 with no hits and null for null text.
 
-The lexicon is a small dimension; it becomes literal maps inside one expression made
-of array higher-order functions, so scoring is a narrow projection that runs in the
-JVM with no shuffle, no explode and no Python.
+The column expressions here hold these rules; looking words up in the lexicon is a join
+(see :mod:`forumlens.operators.comments`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,40 +25,29 @@ VERY_NEGATIVE = "Very Negative"
 CLASSES = (POSITIVE, NEGATIVE, VERY_POSITIVE, VERY_NEGATIVE)
 
 
-def _map(values: Mapping[str, float]) -> Column:
-    # A key no token can equal keeps an empty word list well typed.
-    items = dict(values) or {"": 0.0}
-    return F.create_map(*[x for k, v in sorted(items.items()) for x in (F.lit(k), F.lit(float(v)))])
-
-
 def tokens(text: Column) -> Column:
     """Lower-cased runs of letters and apostrophes."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def polarity(toks: Column, polarity_words: Mapping[str, float], intensifiers: Mapping[str, float],
-             negators: Mapping[str, float]) -> Column:
-    """Polarity in [-1, 1] of a token array (null for a null array)."""
-    pol, inten, neg = _map(polarity_words), _map(intensifiers), _map(negators)
+def with_previous(toks: Column) -> Column:
+    """Each token with the one and the two before it: ``array<struct<token, previous, second>>``."""
+    return F.transform(toks, lambda token, i: F.struct(
+        token.alias("token"),
+        F.when(i >= 1, F.try_element_at(toks, i)).alias("previous"),
+        F.when(i >= 2, F.try_element_at(toks, i - 1)).alias("second"),
+    ))
 
-    def hit(tok: Column, i: Column) -> Column:
-        value = F.try_element_at(pol, tok)
-        prev = F.when(i >= 1, F.try_element_at(toks, i))
-        prev2 = F.when(i >= 2, F.try_element_at(toks, i - 1))
-        factor = F.try_element_at(inten, prev)
-        boosted = F.when(
-            factor.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value * factor))
-        ).otherwise(value)
-        negation = F.coalesce(
-            F.try_element_at(neg, prev), F.when(factor.isNotNull(), F.try_element_at(neg, prev2))
-        )
-        return F.when(value.isNotNull(), F.when(negation.isNotNull(), boosted * negation).otherwise(boosted))
 
-    hits = F.filter(F.transform(toks, hit), lambda x: x.isNotNull())
-    mean = F.when(F.size(hits) == 0, F.lit(0.0)).otherwise(
-        F.aggregate(hits, F.lit(0.0), lambda acc, x: acc + x) / F.size(hits)
-    )
-    return F.when(toks.isNotNull(), F.round(mean, 6))
+def hit_score(value: Column, factor: Column, negator: Column, earlier_negator: Column) -> Column:
+    """Score of a hit with ``value``; null ``factor`` or negators mean there is none.
+
+    ``earlier_negator`` stands before the intensifier and counts only with one.
+    """
+    boosted = F.when(
+        factor.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value * factor))
+    ).otherwise(value)
+    return boosted * F.coalesce(negator, F.when(factor.isNotNull(), earlier_negator), F.lit(1.0))
 
 
 def sentiment_class(p: Column) -> Column:

@@ -1,9 +1,10 @@
 """Comment reports: mean score and lexicon sentiment per site.
 
-Scoring is a narrow projection (see :mod:`forumlens.functions.sentiment`), applied
-before de-duplication: repeated comments are exact copies, so only
-``(sites, id, polarity, sentiment)`` is shuffled to drop the copies, never the text.
-All four class counts come from one conditional aggregate.
+Scoring joins each comment's tokens to the lexicon, so its cost does not depend on the
+number of lexicon words. Hits are averaged per comment with partial sums, so one small
+row per comment is shuffled and never its text. Repeated comments are exact copies,
+which leave the mean as it is and end in one row. All four class counts come from one
+conditional aggregate.
 """
 
 from __future__ import annotations
@@ -14,31 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions import sentiment as S
+from forumlens.operators.joins import BROADCAST_MAX_ROWS
 
-# Largest lexicon turned into literal maps inside the scoring expression; a larger
-# one is scored exactly by joins instead (see :func:`polarity_by_joins`).
-MAX_LEXICON_WORDS = 10_000
-
-
-def _lexicon_rows(lexicon: DataFrame) -> list:
-    """At most ``MAX_LEXICON_WORDS + 1`` lexicon rows (one more tells it is too large)."""
-    return lexicon.select("word", "kind", "value").limit(MAX_LEXICON_WORDS + 1).collect()
-
-
-def _as_dicts(rows: list) -> tuple[dict, dict, dict]:
-    out: dict[str, dict] = {"polarity": {}, "intensifier": {}, "negator": {}}
-    for r in rows:
-        if r.kind in out and r.word is not None and r.value is not None:
-            out[r.kind][r.word] = float(r.value)
-    return out["polarity"], out["intensifier"], out["negator"]
-
-
-def load_lexicon(lexicon: DataFrame) -> tuple[dict, dict, dict]:
-    """``(polarity words, intensifiers, negators)`` as dicts, after a size check."""
-    rows = _lexicon_rows(lexicon)
-    if len(rows) > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_WORDS} words; use polarity_by_joins")
-    return _as_dicts(rows)
+# Copies of a lexicon too large to broadcast, so that a frequent word spreads over tasks.
+LEXICON_COPIES = 32
 
 
 def comment_polarity(comments: DataFrame, lexicon: DataFrame,
@@ -48,51 +28,58 @@ def comment_polarity(comments: DataFrame, lexicon: DataFrame,
     ``scorer`` may replace the lexicon score: a function from the text column to a
     polarity column (for example a vectorised ``pandas_udf``).
     """
-    rows = _lexicon_rows(lexicon) if scorer is None else []
-    if scorer is None and len(rows) > MAX_LEXICON_WORDS:
-        scored = polarity_by_joins(comments, lexicon)
-    elif scorer is None:
-        words, intens, negs = _as_dicts(rows)
-        toks = S.tokens(F.col("text"))
-        scored = comments.select("sites", "id", toks.alias("_toks")).select(
-            "sites", "id", S.polarity(F.col("_toks"), words, intens, negs).alias("polarity")
-        )
+    if scorer is None:
+        scored = lexicon_polarity(comments, lexicon)
     else:
-        scored = comments.select("sites", "id", scorer(F.col("text")).cast("double").alias("polarity"))
-    return scored.select("sites", "id", "polarity", S.sentiment_class(F.col("polarity")).alias("sentiment")).distinct()
+        scored = comments.select("sites", "id", scorer(F.col("text")).cast("double").alias("polarity")).distinct()
+    return scored.select("sites", "id", "polarity", S.sentiment_class(F.col("polarity")).alias("sentiment"))
 
 
-def polarity_by_joins(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(sites, id, polarity)`` with the same definition, for a lexicon of any size.
+def _word_values(lexicon: DataFrame) -> DataFrame:
+    """``(word, polarity, intensifier, negator)``: what each lexicon word does, one row per word."""
+    roles = [
+        F.max(F.when(F.col("kind") == kind, F.col("value"))).alias(kind)
+        for kind in ("polarity", "intensifier", "negator")
+    ]
+    return lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(*roles)
 
-    Tokens are exploded with their position and the one and two tokens before; the
-    lexicon joins by word (hits, intensifier and negators), hits are averaged per
-    comment, and comments without hits score 0 (null text stays null).
-    """
-    base = comments.select("sites", "id", S.tokens(F.col("text")).alias("_t"))
-    tok = base.select(
-        "sites", "id", F.posexplode("_t").alias("_i", "tok"), "_t"
-    ).select(
-        "sites", "id", "tok",
-        F.when(F.col("_i") >= 1, F.try_element_at("_t", F.col("_i"))).alias("prev"),
-        F.when(F.col("_i") >= 2, F.try_element_at("_t", F.col("_i") - 1)).alias("prev2"),
-    )
 
-    def kind(name: str, word: str, value: str) -> DataFrame:
-        return lexicon.where(F.col("kind") == name).select(F.col("word").alias(word), F.col("value").alias(value))
+def lexicon_polarity(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(sites, id, polarity)`` per comment, for a lexicon of any size.
 
-    hits = (
-        tok.join(kind("polarity", "tok", "_v"), "tok")
-        .join(kind("intensifier", "prev", "_f"), "prev", "left")
-        .join(kind("negator", "prev", "_n1"), "prev", "left")
-        .join(kind("negator", "prev2", "_n2"), "prev2", "left")
-    )
-    boosted = F.when(F.col("_f").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_v") * F.col("_f")))) \
-        .otherwise(F.col("_v"))
-    negation = F.coalesce(F.col("_n1"), F.when(F.col("_f").isNotNull(), F.col("_n2")), F.lit(1.0))
-    means = hits.groupBy("sites", "id").agg(F.avg(boosted * negation).alias("_m"))
-    return base.join(means, ["sites", "id"], "left").select(
-        "sites", "id", F.when(F.col("_t").isNotNull(), F.round(F.coalesce(F.col("_m"), F.lit(0.0)), 6)).alias("polarity")
+    Every token is looked up; only hits look up the one and two tokens before them.
+    Comments without hits score 0, null texts stay null. The lexicon is broadcast after
+    a check of its rows; a larger one is joined by word and salt.
+    """
+    tokens = comments.select(
+        "sites", "id", F.col("text").isNotNull().alias("has_text"), S.tokens(F.col("text")).alias("toks")
+    ).select(
+        "sites", "id", "has_text", F.explode_outer(S.with_previous(F.col("toks"))).alias("t")
+    ).select("sites", "id", "has_text", "t.*")
+    values = _word_values(lexicon)
+    if lexicon.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        values, salt = F.broadcast(values), []
+    else:
+        values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LEXICON_COPIES - 1))))
+        tokens, salt = tokens.withColumn(
+            "salt", F.pmod(F.xxhash64("sites", "id"), F.lit(LEXICON_COPIES)).cast("int")), ["salt"]
+
+    def look_up(rows: DataFrame, word: str, **roles: str) -> DataFrame:
+        found = values.select(F.col("word").alias(word), *salt, *[F.col(r).alias(n) for n, r in roles.items()])
+        return rows.join(found, [word, *salt], "left")
+
+    is_hit = F.col("value").isNotNull()
+    hits = look_up(tokens, "token", value="polarity")
+    hits = hits.withColumn("previous", F.when(is_hit, F.col("previous")))
+    hits = look_up(hits, "previous", factor="intensifier", negator="negator")
+    hits = hits.withColumn("second", F.when(F.col("factor").isNotNull(), F.col("second")))
+    hits = look_up(hits, "second", earlier_negator="negator")
+    score = S.hit_score(*[F.col(c) for c in ("value", "factor", "negator", "earlier_negator")])
+    return hits.groupBy("sites", "id").agg(
+        F.max("has_text").alias("has_text"), F.avg(score).alias("mean")
+    ).select(
+        "sites", "id",
+        F.when(F.col("has_text"), F.round(F.coalesce(F.col("mean"), F.lit(0.0)), 6)).alias("polarity"),
     )
 
 

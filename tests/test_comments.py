@@ -56,28 +56,32 @@ def test_counts_sum_to_non_null_comments(spark, sf001):
     assert total == scored.where(F.col("polarity").isNotNull()).count()
 
 
-def test_join_scoring_equals_map_scoring(spark, sf001):
+def _with_invented_words(spark, root, n):
+    """The lexicon with ``n`` more words, made up for the test, that no comment uses."""
     from pyspark.sql import functions as F
 
     from forumlens.sources.tables import read_table
 
-    comments = read_table(spark, sf001, "comments")
-    lexicon = read_table(spark, sf001, "lexicon")
-    by_maps = C.comment_polarity(comments, lexicon).select("sites", "id", "polarity")
-    by_joins = C.polarity_by_joins(comments.select("sites", "id", "text").distinct(), lexicon)
-    a = {(r.sites, r.id): r.polarity for r in by_maps.collect()}
-    b = {(r.sites, r.id): r.polarity for r in by_joins.collect()}
-    assert a.keys() == b.keys()
-    assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
-    assert by_maps.where(F.col("polarity") != 0).count() > 0
+    more = spark.range(n).select(
+        F.concat(F.lit("zzq'"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("word"),
+        F.lit("polarity").alias("kind"), F.lit(0.5).alias("value"),
+    )
+    return read_table(spark, root, "lexicon").select("word", "kind", "value").unionByName(more)
 
 
-def test_large_lexicon_switches_to_joins(spark, sf001, monkeypatch):
+def test_large_lexicon_scores_batch_and_stream_alike(spark, sf001, tmp_folder):
     from forumlens.sources.tables import read_table
+    from forumlens.streaming.comments import run_sentiment_per_site
 
-    comments = read_table(spark, sf001, "comments")
-    lexicon = read_table(spark, sf001, "lexicon")
-    by_maps = sorted(map(tuple, C.comment_polarity(comments, lexicon).collect()), key=str)
-    monkeypatch.setattr(C, "MAX_LEXICON_WORDS", 5)
-    by_joins = sorted(map(tuple, C.comment_polarity(comments, lexicon).collect()), key=str)
-    assert by_joins == by_maps
+    lexicon = _with_invented_words(spark, sf001, 12_000)
+    want = sorted(map(tuple, jobs.sentiment_per_site(spark, sf001).collect()))
+    batch = C.sentiment_per_site(C.comment_polarity(read_table(spark, sf001, "comments"), lexicon))
+    stream = run_sentiment_per_site(spark, sf001, "comments.parquet", lexicon, f"{tmp_folder}/o", f"{tmp_folder}/c")
+    assert sorted(map(tuple, batch.collect())) == want
+    assert sorted(map(tuple, stream.select(*batch.columns).collect())) == want
+
+
+def test_lexicon_too_large_to_broadcast_gives_the_same_scores(spark, odd, monkeypatch):
+    want = sorted(map(tuple, jobs.comment_sentiment(spark, odd).collect()), key=str)
+    monkeypatch.setattr(C, "BROADCAST_MAX_ROWS", 5)
+    assert sorted(map(tuple, jobs.comment_sentiment(spark, odd).collect()), key=str) == want

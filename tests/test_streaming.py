@@ -8,6 +8,7 @@ from forumlens.plans import streams as jobs
 from forumlens.sources import dumps
 from forumlens.sources.conform import conform
 from forumlens.sources.tables import read_table
+from forumlens.streaming import comments as stream_comments
 from forumlens.streaming import dumps as stream_dumps
 from forumlens.streaming import votes as stream_votes
 from tests.oracle import assert_same, duck
@@ -52,6 +53,19 @@ def test_daily_votes_restart_gives_one_shot_result(spark, odd, tmp_folder):
     assert_same(final, duck(odd), stream_votes.STREAM_DAILY_VOTES_SQL)
 
 
+def test_sentiment_counts_add_up_over_several_runs(spark, odd, tmp_folder):
+    """Files arrive between runs; comments repeated across files count once."""
+    _write_parts(spark, read_table(spark, odd, "comments").select("sites", "id", "text"), f"{tmp_folder}/staging", 3)
+    staged = sorted(f for f in os.listdir(f"{tmp_folder}/staging") if f.endswith(".parquet"))
+    incoming = f"{tmp_folder}/incoming"
+    os.makedirs(incoming)
+    for f in staged:
+        os.replace(f"{tmp_folder}/staging/{f}", f"{incoming}/{f}")
+        final = stream_comments.run_sentiment_per_site(
+            spark, incoming, "part*.parquet", read_table(spark, odd, "lexicon"), f"{tmp_folder}/o", f"{tmp_folder}/c")
+    assert_same(final, duck(odd), C.SENTIMENT_PER_SITE_SQL)
+
+
 def test_posts_stream_keeps_greatest_row(spark, data_root, tmp_folder):
     root = f"{data_root}/odd"
     lines = read_table(spark, root, "dump_lines")
