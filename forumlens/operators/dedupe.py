@@ -93,13 +93,3 @@ def _greatest_of_repeated(df: DataFrame, key: list[str], compared: list[str], wa
         .select(*key, *[F.col("_greatest")[c].alias(c) for c in wanted])
     )
     return single.unionByName(repeated)
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str], key: Sequence[str] = SITE_KEY) -> DataFrame:
-    """One row per key of a table whose repeated keys are exact copies.
-
-    Projects to ``columns`` (which must contain the key) before de-duplicating.
-    """
-    cols = list(dict.fromkeys([*key, *columns]))
-    return df.select(*cols).distinct()
-

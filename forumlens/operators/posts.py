@@ -251,10 +251,13 @@ def accepted_share_by_tag(posts: DataFrame) -> DataFrame:
     answered_ids = answers.where(F.col("parentid").isNotNull()).select(
         "sites", F.col("parentid").alias("id")
     ).distinct()
-    answer_ids = answers.select("sites", F.col("id").alias("acceptedanswerid"), F.lit(True).alias("_ok"))
+    # Most questions name no accepted answer; a hash beside the null key spreads them over tasks.
+    answer_ids = answers.select(
+        "sites", F.col("id").alias("acceptedanswerid"), F.lit(0).cast("long").alias("_spread"), F.lit(True).alias("_ok"))
+    spread = F.when(F.col("acceptedanswerid").isNull(), F.xxhash64("id")).otherwise(F.lit(0).cast("long"))
     q = posts.where(_is(QUESTION)).select("sites", "id", "acceptedanswerid", "tags")
     answered = q.join(answered_ids, ["sites", "id"], "left_semi")
-    flagged = answered.join(answer_ids, ["sites", "acceptedanswerid"], "left")
+    flagged = answered.withColumn("_spread", spread).join(answer_ids, ["sites", "acceptedanswerid", "_spread"], "left")
     per_tag = flagged.select(
         "sites", F.explode(F.array_distinct(parse_tags(F.col("tags")))).alias("tag"),
         F.coalesce(F.col("_ok"), F.lit(False)).alias("_ok"),

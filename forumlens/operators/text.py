@@ -9,14 +9,12 @@ per-group limit that Spark applies before the window's shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from forumlens.functions.shipping import ship_by_value
 from forumlens.functions.text import clean_title, parse_tags, title_tokens
 
 
@@ -117,52 +115,18 @@ def site_tag_text(posts: DataFrame) -> DataFrame:
 
 # Approximate frequent tags ---------------------------------------------------------
 
-def _prune(counts: dict, k: int) -> dict:
-    """Misra-Gries prune: subtract the (k+1)-th largest counter and keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        per_site: dict[str, dict] = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            for (site, tag), c in batch.groupby(["sites", "tag"], dropna=False).size().items():
-                counters = per_site.setdefault(site, {})
-                counters[tag] = counters.get(tag, 0) + int(c)
-            for site, counters in per_site.items():
-                if len(counters) > 2 * k:
-                    per_site[site] = _prune(counters, k)
-        rows = [(s, t, c) for s, counters in per_site.items() for t, c in _prune(counters, k).items()]
-        yield pd.DataFrame(rows, columns=["sites", "tag", "n"]).astype({"n": "int64"})
-
-    return summarize
-
-
-def approx_tag_counts(posts: DataFrame, counters: int = 2000) -> DataFrame:
-    """``(sites, tag, n_est)``: frequent tags per site from mergeable Misra-Gries summaries.
-
-    Each partition keeps at most ``counters`` counters per site (bounded memory), the
-    summaries are summed per ``(sites, tag)`` by Spark, and each site is pruned once
-    more to its ``counters`` largest. Estimates never exceed the true count and fall
-    short by at most ``N / (counters + 1)`` for a site with ``N`` occurrences; every tag
-    with more than that many occurrences is listed.
+def approx_tag_counts(posts: DataFrame, tracked: int = 10_000) -> DataFrame:
+    """``(sites, tag, n_est)``: frequent tags per site, counted in bounded memory.
+
+    Every task keeps a sketch of at most about ``2 * tracked`` tags per site, and sketches
+    merge, so a large site is combined before the shuffle. For a site with ``N`` tag
+    occurrences an estimate is off by at most ``3.5 N / tracked`` (0.035 % of ``N`` by default).
+    Up to a tenth of ``tracked`` tags are listed, those with the highest estimates.
     """
-    occ = tag_occurrences(titled_posts(posts))
-    ship_by_value(__name__)
-    partial = occ.mapInPandas(_summaries(counters), "sites string, tag string, n long")
-    summed = partial.groupBy("sites", "tag").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("sites").orderBy(F.desc("n"), F.asc("tag"))
-    ranked = summed.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= counters + 1)
-    cut = F.max(F.when(F.col("_rn") == counters + 1, F.col("n"))).over(Window.partitionBy("sites"))
+    top = F.expr(f"approx_top_k(tag, {max(tracked // 10, 1)}, {tracked})")
     return (
-        ranked.withColumn("n_est", F.col("n") - F.coalesce(cut, F.lit(0)))
-        .where((F.col("_rn") <= counters) & (F.col("n_est") > 0))
-        .select("sites", "tag", "n_est")
+        tag_occurrences(titled_posts(posts)).groupBy("sites").agg(top.alias("top"))
+        .select("sites", F.inline("top").alias("tag", "n_est"))
     )
 
 

@@ -70,6 +70,20 @@ def test_audit_matches_brute_force(spark, dump_case):
     assert got == audit
 
 
+def test_incomplete_rows_are_written_to_quarantine(spark, dump_case, tmp_folder):
+    root, _ = dump_case
+    jobs.dump_to_raw(spark, root, "Posts", f"{tmp_folder}/posts")
+    want = set()
+    for file, line_no, line in duckdb.sql(f"SELECT file, line_no, line FROM '{root}/dump_lines.parquet'").fetchall():
+        if _entity(file) == "Posts" and re.match(r"\s*<row", line):
+            try:
+                ET.fromstring(re.sub(r"\r$", "", line))
+            except ET.ParseError:
+                want.add((file, line_no, line))
+    kept = spark.read.parquet(f"{tmp_folder}/posts/quarantine").select("file", "line_no", "line").collect()
+    assert want and {tuple(r) for r in kept} == want
+
+
 def test_csv_round_trip_is_exact(spark, dump_case):
     root, (raw, _) = dump_case
     got = sorted((tuple(r) for r in jobs.raw_csv_round_trip(spark, root).collect()), key=_key)
