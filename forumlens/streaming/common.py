@@ -21,16 +21,18 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_tr
                 schema=None) -> DataFrame:
     """Stream the Parquet files, or folders of part files, that match ``pattern`` in ``folder``.
 
-    Without ``schema`` it is read from the files already present.
+    Without ``schema`` it is read from the files already present. Subfolders named
+    ``column=value`` add that column.
     """
     if not set(pattern) & set("*?[{"):  # a single file can only be streamed through a glob
         pattern = f"[{pattern[0]}]{pattern[1:]}"
     path = f"{folder.rstrip('/')}/{pattern}"
     if schema is None:
-        schema = spark.read.parquet(path).schema
+        schema = spark.read.option("basePath", folder).parquet(path).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("basePath", folder)
         .parquet(path)
     )
 

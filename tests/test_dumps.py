@@ -70,18 +70,17 @@ def test_audit_matches_brute_force(spark, dump_case):
     assert got == audit
 
 
-def test_incomplete_rows_are_written_to_quarantine(spark, dump_case, tmp_folder):
-    root, _ = dump_case
-    jobs.dump_to_raw(spark, root, "Posts", f"{tmp_folder}/posts")
-    want = set()
-    for file, line_no, line in duckdb.sql(f"SELECT file, line_no, line FROM '{root}/dump_lines.parquet'").fetchall():
-        if _entity(file) == "Posts" and re.match(r"\s*<row", line):
-            try:
-                ET.fromstring(re.sub(r"\r$", "", line))
-            except ET.ParseError:
-                want.add((file, line_no, line))
-    kept = spark.read.parquet(f"{tmp_folder}/posts/quarantine").select("file", "line_no", "line").collect()
-    assert want and {tuple(r) for r in kept} == want
+def test_incomplete_rows_are_written_to_quarantine(spark, odd, tmp_folder):
+    # The second and third lines are cut off on purpose.
+    lines = ['<row Id="1" Title="kept" />', '<row Id="2" Title="cut of', '  <row Id="3" Tags="x"', "</posts>"]
+    schema = spark.read.parquet(f"{odd}/dump_lines.parquet").select("file", "line_no", "line").schema
+    rows = [("Posts_alder.xml", n, line) for n, line in enumerate(lines, 1)] + [("Votes_alder.xml", 1, '<row Id="4"')]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_folder}/dump_lines.parquet")
+    raw = jobs.dump_to_raw(spark, tmp_folder, "Posts", f"{tmp_folder}/out")
+    kept = spark.read.parquet(f"{tmp_folder}/out/quarantine")
+    assert [tuple(r) for r in raw.select("Id", "Title", "sites").collect()] == [("1", "kept", "alder")]
+    assert sorted(map(tuple, kept.select("line_no", "line", "sites").collect())) == [
+        (2, lines[1], "alder"), (3, lines[2], "alder")]
 
 
 def test_csv_round_trip_is_exact(spark, dump_case):
