@@ -4,11 +4,14 @@ A document is the set of its distinct word 5-grams, kept as 64-bit hashes in asc
 order, which is the same order everywhere. Documents with equal sets are one node of the
 join. Finding the pairs with similarity 0.8 or more takes two steps:
 
-1. Candidates. The lowest hashes of a set are a random sample of it. Neighbours in that
-   order, steps of the tree that all sets would form, are the keys: near copies share many
-   of them and documents that only quote the same passage few. Each key ties its documents
-   to the one with the smallest id; ties made by enough keys give candidate groups. Of two
-   sets with similarity 0.8, fewer than one in a million lacks such a tie.
+1. Candidates. The keys of a set are runs of ``RUN`` neighbours among its lowest hashes,
+   and one shared key puts two sets into the same candidate group, through whatever other
+   sets hold it. Members that only one of two sets has break the order of their union into
+   runs; with similarity 0.8 at most one member in five does, too few to leave no run of
+   four in a union of 16 members or more. Smaller sets use runs of two. So no link of sets
+   up to ``KEYS`` members is missed. Of larger sets only the lowest hashes, a random sample,
+   give keys; one in a billion pairs with similarity 0.8 has no run there, and far fewer of
+   closer ones. Documents that only quote the same passage rarely share a run.
 2. The join. Inside each group, a prefix tree holds all sets. A set is compared with all
    others in one walk that shares the overlap counted so far between sets with a common
    beginning, and leaves a branch when the lengths below it rule out a link.
@@ -32,9 +35,10 @@ from forumlens.llm.frames import written
 from forumlens.llm.hashing import BASES, Powers, PrefixHashes, mix
 
 WORDS = 5
-KEYS = 32
-# One in so many keys has to be shared for a tie.
-SHARED = 10
+KEYS = 96
+# Neighbours in a key, also for sets below SMALL members.
+RUN, SMALL_RUN = 4, 2
+SMALL = 16
 GROUP = 4_000
 PIECE = 1 << 20
 
@@ -74,6 +78,19 @@ def shingles(text: np.ndarray, powers: Powers) -> np.ndarray:
     return np.unique(mix(grams + np.uint64(size)))
 
 
+def candidate_keys(own: np.ndarray) -> np.ndarray:
+    """Keys of a sorted set; two sets with similarity 0.8 or more share one.
+
+    Sets a little below ``SMALL`` have keys of both kinds, as either may match.
+    """
+    keys = [np.zeros(0, np.uint64)]
+    for size, used in ((RUN, 5 * len(own) >= 4 * SMALL), (SMALL_RUN, len(own) < SMALL)):
+        count = min(KEYS, len(own) - size + 1)
+        if used and count > 0:
+            keys.append(mix(sum(own[step : step + count] * STEPS[step] for step in range(size))))
+    return np.concatenate(keys)
+
+
 def bytes_of(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
 
@@ -89,8 +106,7 @@ def profiles(docs: DataFrame) -> DataFrame:
                 own = shingles(bytes_of(text), powers)
                 sizes.append(len(own))
                 digests.append((int(mix(own).sum()), int(mix(own ^ STEPS[0]).sum())))
-                lowest = own[: KEYS + 1]
-                keys.append(mix(lowest[:-1] * STEPS[0] + lowest[1:] * STEPS[1]).view(np.int64))
+                keys.append(candidate_keys(own).view(np.int64))
             low, high = np.array(digests, dtype=np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))
@@ -102,14 +118,11 @@ def profiles(docs: DataFrame) -> DataFrame:
 
 
 def candidate_ties(sets: DataFrame) -> DataFrame:
-    """``(a, b)``: sets tied by enough shared keys to the smallest id that has them."""
-    keyed = sets.select("node", F.size("keys").alias("size"), F.explode("keys").alias("key"))
+    """``(a, b)``: sets tied to the smallest id that has one of their keys."""
+    keyed = sets.select("node", F.explode("keys").alias("key"))
     first = keyed.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     ties = keyed.join(first.select("key", "first"), "key").where("node <> first")
-    shared = ties.groupBy("node", "first").agg(F.count("*").alias("shared"), F.max("size").alias("size"))
-    return shared.where(F.col("shared") >= F.greatest(F.lit(1), F.floor(F.col("size") / SHARED))).select(
-        F.col("node").alias("a"), F.col("first").alias("b")
-    )
+    return ties.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
 
 
 class PrefixTree:

@@ -56,6 +56,28 @@ def test_near_copies_equal_brute_force(docs):
     assert {c for _, c in got[None]} == {None}
 
 
+def test_long_chain_of_versions_is_one_group(spark):
+    words = prose(20, 1_004).split()
+    places = list(range(2, 1_002))
+    random.Random(21).shuffle(places)
+    versions = []
+    for version, place in enumerate(places):
+        versions.append((version, " ".join(words)))
+        words[place] = f"edit{version}"
+    found = ngram_join.near_copies(spark.createDataFrame(versions, "doc_id long, text string")).collect()
+    assert len(found) == 1_000 and {r.component_id for r in found} == {0}
+
+
+def test_similar_sets_share_a_key():
+    rng = np.random.default_rng(3)
+    for size in [*range(2, 60)] * 20 + [400] * 50:
+        union = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+        odd = rng.permutation(size)[: size // 5]
+        left = rng.integers(0, len(odd) + 1)
+        one, other = np.delete(union, odd[:left]), np.delete(union, odd[left:])
+        assert np.intersect1d(ngram_join.candidate_keys(one), ngram_join.candidate_keys(other)).size
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = [r.doc_id for r in ngram_join.first_of_each(docs).collect()]
     assert sorted(i for i in kept if i is not None) == [1, 4, 6, 7, 8, 9, 11, 12, 13, 14] and None in kept
