@@ -2,8 +2,9 @@
 
 Every paragraph gives points for its length and commas to the elements around it: all to
 its parent, half to the next, a third to the one above. Text inside links earns nothing.
-The element with the most points holds the article; neighbours that score well beside it
-are kept too. Elements that never hold article text (menus, footers, forms, scripts and
+The element with the most points holds the article. If it lies inside an ``article`` or
+``main`` element, all of that element's text belongs to it, however short its parts are.
+Neighbours that score well beside it are kept too. Elements that never hold article text (menus, footers, forms, scripts and
 those named as adverts, notices or comments) take no part.
 """
 
@@ -120,6 +121,16 @@ def blocks_of(page: str) -> Iterator[tuple[Element, str, float]]:
     yield from block()
 
 
+def whole_article(element: Element) -> Element:
+    """The outermost ``article`` around an element, else the outermost ``main``, else itself."""
+    around = [element]
+    while around[-1].above:
+        around.append(around[-1].above)
+    for tag in ("main", "article"):
+        element = next((e for e in reversed(around) if e.tag == tag), element)
+    return element
+
+
 def main_text(page: str) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     blocks = list(blocks_of(page))
@@ -140,6 +151,7 @@ def main_text(page: str) -> str:
             element = element.above
     best = max(elements, key=lambda e: (e.points, -elements[e]))
     least = SIBLING_SHARE * best.points
+    best = whole_article(best)
 
     def kept(element: Element) -> bool:
         while element is not None:

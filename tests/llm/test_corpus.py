@@ -203,6 +203,15 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert [html_text.main_text(x) for x in ("", "<p></p>", "<<>", "plain text")] == ["", "", "<<>", "plain text"]
 
 
+def test_short_parts_of_an_article_stay():
+    long = "<p>" + "Some words, and some more, follow here. " * 8 + "</p>"
+    page = f"""<body><article><h1>Headline</h1><p>Lead</p><div>{long * 4}</div><section><p>Short part</p></section>
+    <section>{long}</section><div class="share"><p>Share this</p></div></article><div><p>Beside</p></div></body>"""
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:2] == ["Headline", "Lead"] and lines[6] == "Short part" and len(lines) == 8
+    assert html_text.main_text(page.replace("article>", "main>")).split("\n") == lines
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     for result in (ngram_join.near_copies(none), suffix_dedup.removal_digests(none), mixing.words_taken(none), sharding.placed_documents(none)):
