@@ -4,8 +4,9 @@ Every paragraph gives points for its length and commas to the elements around it
 its parent, half to the next, a third to the one above. Text inside links earns nothing.
 The element with the most points holds the article. If it lies inside an ``article`` or
 ``main`` element, all of that element's text belongs to it, however short its parts are.
-Neighbours that score well beside it are kept too. Elements that never hold article text (menus, footers, forms, scripts and
-those named as adverts, notices or comments) take no part.
+Neighbours that score well beside it are kept too. Elements that never hold article text (menus, footers, scripts) take no part,
+nor do forms and elements named as adverts, notices or comments, unless the article itself
+lies inside them: some pages are one large form, or name their layout after its sidebar.
 """
 
 from __future__ import annotations
@@ -32,16 +33,19 @@ INLINE = {
     "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 BOILERPLATE = {
-    "head", "nav", "menu", "footer", "aside", "form", "button", "select", "dialog", "object", "svg", "canvas",
+    "head", "nav", "menu", "footer", "aside", "button", "select", "dialog", "object", "svg", "canvas",
 } | RAW
 ARTICLE = {"html", "body", "main", "article"}
-# Words in class, id or role that mark an element as something beside the article.
+# Words in class, id or role that mark an element as something beside the article. After "with"
+# or "no" they only tell what the page around it has.
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+    r"(?:^|[\s_-])((?:with|without|has|no)[_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|header|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+# Of these, words for parts of a layout, which can also name the whole of it.
+LAYOUT = re.compile(r"[\s_-]*(?:banner|footer|header|menu|nav|navbar|navigation|sidebar|toolbar)", re.I)
 # An open element of the first kind ends where one of the second begins.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
@@ -49,29 +53,44 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "above", "beside", "points")
+    """``beside``: never holds article text. ``marks``: names that tell the same, unless the article is inside."""
 
-    def __init__(self, tag: str, above: Element | None, beside: bool):
-        self.tag, self.above, self.beside, self.points = tag, above, beside, 0.0
+    __slots__ = ("tag", "above", "beside", "marks", "points")
 
+    def __init__(self, tag: str, above: Element | None, beside: bool, marks: list[str]):
+        self.tag, self.above, self.beside, self.marks, self.points = tag, above, beside, marks, 0.0
 
-def is_beside(tag: str, attributes: str, above: Element) -> bool:
+    def around(self) -> Iterator[Element]:
+        """The element and all that it lies in, from the inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.above
+
+
+def is_beside(tag: str, above: Element) -> bool:
     """Whether an element, or one around it, never holds article text."""
     if above.beside or tag in BOILERPLATE:
         return True
-    if tag in ARTICLE:
-        return False
     if tag == "header":  # an article's own header holds its title
         around = above
         while around and around.tag not in ("article", "main"):
             around = around.above
         return around is None
-    return any(BESIDE.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+    return False
+
+
+def marks_of(tag: str, attributes: str) -> list[str]:
+    """What marks an element as something beside the article; ``header`` goes by its place alone."""
+    if tag == "header":
+        return []
+    found = [m for a, b, c in NAMES.findall(attributes) for m in BESIDE.finditer(a or b or c)]
+    return ["form"] * (tag == "form") + [m[0] for m in found if not m[1]]
 
 
 def blocks_of(page: str) -> Iterator[tuple[Element, str, float]]:
     """Text blocks in page order: the element that holds each, its text, its share of link text."""
-    open_element = Element("html", None, False)
+    open_element = Element("html", None, False, [])
     parts: list[str] = []
     linked, in_link, at = 0, 0, 0
 
@@ -117,15 +136,63 @@ def blocks_of(page: str) -> Iterator[tuple[Element, str, float]]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
-            open_element = Element(tag, open_element, is_beside(tag, found[3], open_element))
+            open_element = Element(tag, open_element, is_beside(tag, open_element), marks_of(tag, found[3]))
     yield from block()
 
 
+def points_of(text: str, linked: float) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
+
+
+def is_marked(element: Element) -> bool:
+    return bool(element.marks) and element.tag not in ARTICLE
+
+
+def unmarked(blocks: list[tuple[Element, str, float]]) -> list[tuple[Element, str, float]]:
+    """Blocks outside marked elements, after taking the marks off those that hold the article.
+
+    Such an element outweighs all text outside marks, and is a form, is named after a part of
+    the layout or has an ``article`` with a main heading; comments can be ``article`` elements
+    too, but without one. A form around an ``article`` and any element around ``main`` need no
+    weight. No element beside an ``article`` or ``main`` that has text outside marks can hold
+    the article.
+    """
+    while True:
+        free, articles, weights, inner = [], set(), {}, {}
+        total = 0.0
+        for block in blocks:
+            around = list(block[0].around())
+            marked = [e for e in around if is_marked(e)]
+            points = points_of(*block[1:])
+            if not marked:
+                free.append(block)
+                total += points
+                articles.update(e for e in around if e.tag in ("article", "main"))
+            for element in marked:
+                weights[element] = weights.get(element, 0.0) + points
+                at = around.index(element)
+                own = {e.tag for e in around[:at] if e.tag in ("article", "main") and not e.marks}
+                if own and not any(e.tag in ("article", "main") for e in around[at:]):
+                    inner.setdefault(element, set()).update(own, {block[0].tag})
+
+        def holds_article(element: Element) -> bool:
+            own = inner.get(element, set())
+            if not articles <= set(element.around()):
+                return False
+            if "main" in own or ("article" in own and element.tag == "form"):
+                return True
+            layout = all(m == "form" or LAYOUT.fullmatch(m) for m in element.marks)
+            return weights[element] > total and (layout or "h1" in own or ("article" in own and not free))
+
+        holders = [e for e in weights if holds_article(e)]
+        if not holders:
+            return free
+        max(holders, key=weights.__getitem__).marks = []
+
+
 def whole_article(element: Element) -> Element:
     """The outermost ``article`` around an element, else the outermost ``main``, else itself."""
-    around = [element]
-    while around[-1].above:
-        around.append(around[-1].above)
+    around = list(element.around())
     for tag in ("main", "article"):
         element = next((e for e in reversed(around) if e.tag == tag), element)
     return element
@@ -133,12 +200,12 @@ def whole_article(element: Element) -> Element:
 
 def main_text(page: str) -> str:
     """The article's blocks, one a line; empty if the page has none."""
-    blocks = list(blocks_of(page))
+    blocks = unmarked(list(blocks_of(page)))
     if not blocks:
         return ""
     elements: dict[Element, int] = {}
     for holder, text, linked in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
+        points = points_of(text, linked)
         # text directly in a container counts for it; a paragraph's text for what is around it
         element = holder if holder.tag in ARTICLE | {"div", "section", "td"} or not holder.above else holder.above
         if element is not holder:

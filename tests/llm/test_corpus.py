@@ -205,13 +205,39 @@ def test_page_text_leaves_out_what_surrounds_the_article():
 
 def test_short_parts_of_an_article_stay():
     long = "<p>" + "Some words, and some more, follow here. " * 8 + "</p>"
-    page = f"""<body><article><h1>Headline</h1><p>Lead</p><div>{long * 4}</div><section><p>Short part</p></section>
+    page = f"""<body><article><header class="entry-header"><h1>Headline</h1></header><p>Lead</p><div>{long * 4}</div><section><p>Short part</p></section>
     <section>{long}</section><div class="share"><p>Share this</p></div></article><div><p>Beside</p></div></body>"""
     lines = html_text.main_text(page).split("\n")
     assert lines[:2] == ["Headline", "Lead"] and lines[6] == "Short part" and len(lines) == 8
     assert html_text.main_text(page.replace("article>", "main>")).split("\n") == lines
 
 
+@pytest.mark.parametrize("wrapper", [
+    "form", 'div class="with-sidebar"', 'div class="page has-nav"', 'div id="no-comments"', 'div class="sidebar-right"',
+    'form class="header-fixed"',
+])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_wrappers_of_the_whole_page_keep_its_article(wrapper, holder):
+    text = "<p>Some words, and some more, follow here.</p>" * 3
+    page = f"""<body><{wrapper}><select><option>Pick</select><button>Go</button><{holder}>{text}</{holder}>
+    <div class="comments"><article><p>{"Nice, very nice. " * 90}</p></article></div></{wrapper.split()[0]}><p>Bye</p></body>"""
+    assert html_text.main_text(page) == "\n".join(["Some words, and some more, follow here."] * 3)
+
+
+def test_named_wrappers_of_an_article_element_keep_it():
+    for name in ("comments-open", "widget page"):
+        page = f'<body><p>Top</p><div class="{name}"><article><h1>Head</h1><p>Some words, and more.</p></article></div></body>'
+        assert html_text.main_text(page) == "Head\nSome words, and more."
+        assert html_text.main_text(page.replace("<p>Top</p>", "").replace("h1>", "h2>")) == "Head\nSome words, and more."
+
+
+def test_long_text_beside_a_short_article_stays_out():
+    beside = f"<p>{'Other, longer text, again. ' * 40}</p>" * 3
+    for name in ('div class="cookie-notice"', 'div class="comments"', 'div class="sidebar"', "form"):
+        page = f"<body><article><p>Short.</p></article><{name}>{beside}</{name.split()[0]}></body>"
+        assert html_text.main_text(page) == "Short."
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     for result in (ngram_join.near_copies(none), suffix_dedup.removal_digests(none), mixing.words_taken(none), sharding.placed_documents(none)):
