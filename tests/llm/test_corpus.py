@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forumlens.llm import (
@@ -171,6 +172,15 @@ def test_toxic_sentences_are_learnt_from_documents(spark):
     assert [r.sentence for r in found] == ["you grobbled thing"]
 
 
+def test_toxicity_learns_from_ten_thousand_documents(spark):
+    # "grobble" stands for an insult; it is in the last of the documents in the order they are taken
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = spark.range(10_000).withColumnRenamed("id", "doc_id").withColumn("toxic", (place > 9_000).cast("int"))
+    text = F.when(F.col("toxic") == 1, "a fine day. you grobble").otherwise("a fine day. see you")
+    model = toxicity.fit(rows.withColumn("text", text))
+    assert model.score("you grobble") >= 0.7 > model.score("see you")
+
+
 def test_vector_searches_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(700, 16)).astype("f4")
