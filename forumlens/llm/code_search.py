@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.frames import written
 from forumlens.llm.vectors import (
-    CELL, FOUND, best, blocks_of, for_each_block, matrix, ranked, sampled, usable, without_copies,
+    CELL, FOUND, best, blocks_of, for_each_block, for_each_length, matrix, ranked, sampled, usable, without_copies,
 )
 
 BITS = 64
@@ -86,19 +86,22 @@ class MultiIndex:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found; score is the Euclidean distance.
 
-    Both tables have the columns ``vec_id`` and ``vector``, all of one length; vectors of
-    another length take no part. A query's own id is no candidate; ties go to lower ids;
-    each query gets ``k`` rows, or all candidates if there are fewer.
+    Both tables have the columns ``vec_id`` and ``vector``. Candidates are the vectors as long
+    as the query, but for its own id; ties go to lower ids; each query gets ``k`` rows, or all
+    candidates if there are fewer.
     """
+    return for_each_length(nearest_of_one_length, vectors, queries, k)
+
+
+def nearest_of_one_length(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     distinct = written(without_copies(vectors, k), "distinct-vectors")
     sample = sampled(distinct)
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     coder = fit_coder(sample, k)
-    fitting = distinct.where(F.size("vector") == sample.shape[1])
-    cells = 1 + fitting.count() // CELL
-    index = fitting.withColumn("cell", F.pmod(F.xxhash64("vector"), F.lit(cells)).cast("int"))
-    asked, blocks = blocks_of(queries.where(F.size("vector") == sample.shape[1]))
+    cells = 1 + distinct.count() // CELL
+    index = distinct.withColumn("cell", F.pmod(F.xxhash64("vector"), F.lit(cells)).cast("int"))
+    asked, blocks = blocks_of(queries)
     asked = asked.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
 
     def search(cell: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

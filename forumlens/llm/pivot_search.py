@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.frames import written
 from forumlens.llm.vectors import (
-    CELL, FOUND, best, blocks_of, for_each_block, matrix, ranked, sampled, usable, without_copies,
+    CELL, FOUND, best, blocks_of, for_each_block, for_each_length, matrix, ranked, sampled, usable, without_copies,
 )
 
 PIVOTS = 16
@@ -55,20 +55,21 @@ def highest_product(least_distance: np.ndarray, norms: np.ndarray, longest: floa
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of each query.
 
-    Both tables have the columns ``vec_id`` and ``vector``, all of one length; vectors of
-    another length take no part. A query's own id is no candidate; ties go to lower ids;
-    fewer than ``k`` candidates are all returned. Products are exact for whole numbers as
-    long as they stay below 2**53.
+    Both tables have the columns ``vec_id`` and ``vector``. Candidates are the vectors as long
+    as the query, but for its own id; ties go to lower ids; fewer than ``k`` candidates are all
+    returned. Products are exact for whole numbers as long as they stay below 2**53.
     """
+    return for_each_length(products_of_one_length, vectors, queries, k)
+
+
+def products_of_one_length(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     spark = vectors.sparkSession
     distinct = written(without_copies(vectors, k), "distinct-vectors")
     sample = sampled(distinct)
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = sample.shape[1]
-    fitting = distinct.where(F.size("vector") == width)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    count, longest = fitting.agg(F.count("*"), F.sqrt(F.max(square))).first()
+    count, longest = distinct.agg(F.count("*"), F.sqrt(F.max(square))).first()
     extended = np.column_stack([sample, np.sqrt(np.maximum(longest**2 - (sample**2).sum(1), 0))])
     pivots = spread_pivots(extended, PIVOTS)
     parts = 1 + count // (CELL * len(pivots))
@@ -80,12 +81,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
                 away = distances(own, np.sqrt(np.maximum(longest**2 - (own**2).sum(1), 0)), pivots)
                 yield batch.assign(pivot=away.argmin(1).astype("int32"), distance=away.min(1))
 
-    index = fitting.mapInPandas(keyed, "vector array<double>, ids array<long>, pivot int, distance double")
+    index = distinct.mapInPandas(keyed, "vector array<double>, ids array<long>, pivot int, distance double")
     part = F.pmod(F.xxhash64("vector"), F.lit(parts)).cast("int")
     index = written(index.withColumn("part", part), "pivot-index")
     # one row a cell, of which there are PIVOTS for each PIVOTS * CELL vectors
     ranges = index.groupBy("pivot").agg(F.min("distance"), F.max("distance")).collect()
-    asked, blocks = blocks_of(queries.where(F.size("vector") == width))
+    asked, blocks = blocks_of(queries)
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

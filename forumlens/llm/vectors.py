@@ -44,12 +44,20 @@ def without_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def sampled(distinct: DataFrame) -> np.ndarray:
-    """Up to ``SAMPLE`` distinct vectors, those with the lowest hash, as rows of a matrix.
-
-    Only vectors as long as the first of them are taken.
-    """
+    """Up to ``SAMPLE`` distinct vectors, those with the lowest hash, as rows of a matrix."""
     rows = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE).collect()
-    return np.array([r.vector for r in rows if len(r.vector) == len(rows[0].vector)], dtype=float)
+    return np.array([r.vector for r in rows], dtype=float)
+
+
+def for_each_length(
+    search: Callable[[DataFrame, DataFrame, int], DataFrame], vectors: DataFrame, queries: DataFrame, k: int
+) -> DataFrame:
+    """Results of ``search`` for the queries of each length among the vectors of that length."""
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length = F.size("vector")
+    for row in queries.select(length.alias("length")).distinct().orderBy("length").collect():
+        found = found.unionByName(search(vectors.where(length == row.length), queries.where(length == row.length), k))
+    return found
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:

@@ -204,6 +204,17 @@ def test_vector_searches_equal_brute_force(spark):
     assert set(top) == set(near) == set(range(0, 700, 100)) and hits >= 63
 
 
+def test_vectors_of_each_length_are_searched(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=16 if i < 200 else 8).tolist()) for i in range(400)] + [(500, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for search in (pivot_search.top_integer_products, code_search.nearest_embeddings):
+        found = collections.defaultdict(list)
+        for r in search(table).collect():
+            found[r.query_id].append(r.vec_id < 200)
+        assert found == {q: [q < 200] * 10 for q in (0, 100, 200, 300)}
+
+
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><header>Site</header>
     <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice"><p>We use cookies, many, many.</p></div>
