@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.llm import (
-    bpe, code_search, html_text, mixing, ngram_join, pivot_search, sharding, suffix_dedup, toxicity, url_filter,
+    bpe, code_search, divergence, html_text, manifest, mixing, ngram_join, pivot_search, secrets, sharding, suffix_dedup,
+    toxicity, url_filter,
 )
 from forumlens.sources.tables import read_table
 
@@ -70,3 +71,18 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return html_text.page_texts(read_table(spark, root, "pages"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and by which terms."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """The digest tree over all documents, and which changed texts its proofs notice."""
+    return manifest.tamper_check(read_table(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, and which of them a single source has."""
+    return secrets.find_secrets(read_table(spark, root, "documents"))
