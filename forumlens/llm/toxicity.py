@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Documents that a model is fitted on, at most; they are read by the driver.
+from forumlens.llm.frames import written
+
+# Documents that a model is fitted on, at most.
 FIT_DOCUMENTS = 10_000
 
 SENTENCE_END = re.compile(r"[.!?\n\r]+")
@@ -28,8 +31,9 @@ WORD = re.compile(r"\w+")
 # Lengths of the word beginnings that count as features of their own.
 STEMS = (4, 5)
 CACHE_ENTRIES = 1 << 19
-# Steps of the fit after which features without weight are set aside.
-SIFTED_AFTER = (25, 50)
+# Documents that a weight has to explain at least.
+PENALTY = 1.0
+FIT_PARTS = 32
 
 
 def features(word: str) -> list[str]:
@@ -71,72 +75,129 @@ class SentenceModel:
         return float(-math.expm1(-np.logaddexp(0, odds).sum()))
 
 
-def fit_sentences(texts: list[str | None], toxic: list[int], rounds: int = 150, least: int = 3) -> SentenceModel:
-    """Fit word weights so that the noisy-or of sentences predicts document labels.
+def sentence_features(text: str | None) -> Iterator[set[str]]:
+    """The features of every sentence that isn't blank."""
+    for sentence in SENTENCE_END.split((text or "").lower()):
+        if sentence.strip():
+            yield {f for word in set(WORD.findall(sentence)) for f in features(word)}
+
+
+def count_documents(texts: Iterable[str | None], toxic: Iterable[int]) -> tuple[Counter, Counter]:
+    """The documents, and the toxic ones, that each feature is in."""
+    found, found_toxic = Counter(), Counter()
+    for text, label in zip(texts, toxic):
+        own = set().union(*sentence_features(text))
+        found.update(own)
+        if label:
+            found_toxic.update(own)
+    return found, found_toxic
+
+
+def evidence(found: int, found_toxic: int, documents: int, toxic: int) -> float:
+    """Log-likelihood ratio (G squared) of a feature's being more frequent in toxic documents; 0 if it isn't."""
+    if found_toxic * documents <= found * toxic:
+        return 0.0
+    cells = [(found_toxic, toxic, found), (found - found_toxic, documents - toxic, found),
+             (toxic - found_toxic, toxic, documents - found),
+             (documents - toxic - found + found_toxic, documents - toxic, documents - found)]
+    return 2 * sum(n * math.log(n * documents / (row * column)) for n, row, column in cells if n)
+
+
+def least_evidence(features: int) -> float:
+    """What the best of so many features that mean nothing is likely to reach."""
+    return 2 * math.log(max(features, 2))
+
+
+def sentence_patterns(text: str | None, places: dict[str, int]) -> Counter:
+    """How many sentences of a text hold which of the features in ``places``."""
+    known = places.keys()
+    return Counter(tuple(sorted(places[f] for f in own & known)) for own in sentence_features(text)) or Counter([()])
+
 
-    Features of fewer than ``least`` documents get no weight. Uses Adam on the whole sample
-    with an L1 penalty, so that a weight has to explain about ``least`` documents.
+def fit_patterns(patterns: list[Counter], toxic: list[int], names: list[str], rounds: int = 300) -> SentenceModel:
+    """Fit feature weights so that the noisy-or of sentences predicts document labels.
+
+    Uses Adam on the whole sample, with a penalty that takes away weights which explain less
+    than ``PENALTY`` documents.
     """
-    words: dict[str, int] = {}
-    token, sentence_of, document_of, found_in = [], [], [], []
-    for document, text in enumerate(texts):
-        first = len(token)
-        for sentence in SENTENCE_END.split((text or "").lower()):
-            if sentence.strip():
-                own = {words.setdefault(f, len(words)) for w in set(WORD.findall(sentence)) for f in features(w)}
-                token.append(np.fromiter(own, np.int32, len(own)))
-                sentence_of.append(len(own))
-                document_of.append(document)
-        found_in += [np.unique(np.concatenate(token[first:]))] if len(token) > first else []
-    if not document_of or len(set(toxic)) < 2:
+    if len(set(toxic)) < 2:
         rate = (sum(toxic) + 0.5) / (len(toxic) + 1)
         return SentenceModel({}, math.log(rate / (1 - rate)))
-    tokens = np.concatenate(token)
-    sentences = np.repeat(np.arange(len(sentence_of), dtype=np.int32), sentence_of)
-    documents = np.array(document_of, dtype=np.int32)
-    common = np.bincount(np.concatenate(found_in), minlength=len(words)) >= least
-    del token, found_in
-    renamed = np.cumsum(common, dtype=np.int32) - 1
-    sentences, tokens = sentences[common[tokens]], renamed[tokens[common[tokens]]]
-    size = int(common.sum())
+    sorts = [(document, found, times) for document, own in enumerate(patterns) for found, times in own.items()]
+    documents = np.array([document for document, _, _ in sorts])
+    times = np.array([times for _, _, times in sorts], dtype=float)
+    sizes = [len(found) for _, found, _ in sorts]
+    sentences = np.repeat(np.arange(len(sorts)), sizes)
+    tokens = np.fromiter((i for _, found, _ in sorts for i in found), np.int64, sum(sizes))
 
     label = np.array(toxic, dtype=float)
-    values = np.zeros(size + 1)
+    values = np.zeros(len(names) + 1)
     values[-1] = -5.0
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
-        odds = values[-1] + np.bincount(sentences, values[:-1][tokens], minlength=len(documents))
+        odds = values[-1] + np.bincount(sentences, values[:-1][tokens], minlength=len(sorts))
         chance = 1 / (1 + np.exp(-odds))
-        clean = np.exp(-np.bincount(documents, np.logaddexp(0, odds), minlength=len(texts)))
+        clean = np.exp(-np.bincount(documents, times * np.logaddexp(0, odds), minlength=len(toxic)))
         # a clean document pushes every sentence down; a toxic one pushes up those that explain it
-        pull = np.where(label > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)[documents] * chance
-        slope = np.append(np.bincount(tokens, pull[sentences], minlength=size), pull.sum()) / len(texts)
-        slope[:-1] += least / len(texts) * np.tanh(20 * values[:-1])
+        pull = np.where(label > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)[documents] * chance * times
+        slope = np.append(np.bincount(tokens, pull[sentences], minlength=len(names)), pull.sum()) / len(toxic)
+        slope[:-1] += PENALTY / len(toxic) * np.tanh(20 * values[:-1])
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
-        if step in SIFTED_AFTER:  # features that explain nothing by now drop out
-            token_kept = np.abs(values[:-1])[tokens] > 0.05
-            sentences, tokens = sentences[token_kept], tokens[token_kept]
         values -= 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    names = np.array(list(words), dtype=object)[common]
-    telling = np.abs(values[:-1]) > 0.05
-    return SentenceModel(dict(zip(names[telling].tolist(), values[:-1][telling].tolist())), float(values[-1]))
+    return SentenceModel({f: v for f, v in zip(names, values.tolist()) if abs(v) > 0.05}, float(values[-1]))
+
+
+def fit_sentences(texts: list[str | None], toxic: list[int]) -> SentenceModel:
+    """Fit on texts in memory; the same model as :func:`fit` gives for a table of them."""
+    found, found_toxic = count_documents(texts, toxic)
+    least = least_evidence(len(found))
+    names = sorted(f for f, n in found_toxic.items() if evidence(found[f], n, len(texts), sum(toxic)) >= least)
+    places = {f: i for i, f in enumerate(names)}
+    return fit_patterns([sentence_patterns(text, places) for text in texts], toxic, names)
 
 
 def fit(labelled: DataFrame, limit: int = FIT_DOCUMENTS) -> SentenceModel:
     """Fit on ``(doc_id, text, toxic)``, on at most ``limit`` documents.
 
     Beyond the limit, the documents with the lowest hash of ``doc_id`` are taken, whole.
-    Rows without a label are left out.
+    Rows without a label are left out. Texts stay in the cluster: it counts the documents of
+    each feature, and the driver gets the few features that mark toxic ones, and which of
+    them share a sentence.
     """
-    sample = (
+    sample = written(
         labelled.where(F.col("toxic").isin(0, 1))
-        .select(F.xxhash64("doc_id").alias("place"), "doc_id", "text", "toxic")
-        .orderBy("place", "doc_id")
-        .limit(limit)
+        .select(F.xxhash64("doc_id").alias("place"), "doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+        .orderBy("place", "doc_id").limit(limit).repartition(FIT_PARTS, "place"), "labelled-texts",
+    )
+    documents, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, found_toxic = count_documents(*(column.to_pylist() for column in batch.columns))
+            counts = [list(found), list(found.values()), [found_toxic[f] for f in found]]
+            yield pa.record_batch(counts, pa.schema([("feature", pa.string()), ("found", pa.int64()), ("found_toxic", pa.int64())]))
+
+    counts = written(
+        sample.select("text", "toxic").mapInArrow(counted, "feature string, found long, found_toxic long")
+        .groupBy("feature").agg(F.sum("found").alias("found"), F.sum("found_toxic").alias("found_toxic")), "feature-documents",
     )
-    table = sample.select("text", "toxic").toArrow()
-    return fit_sentences(table["text"].to_pylist(), table["toxic"].to_pylist())
+    least = least_evidence(counts.count())
+    # evidence never exceeds what as many documents would give if all of them were toxic
+    most = 2 * F.col("found_toxic") * math.log((documents + 1) / (toxic + 1)) + 2
+    likely = counts.where((most >= least) & (F.col("found_toxic") * documents > F.col("found") * toxic)).toLocalIterator()
+    names = sorted(r.feature for r in likely if evidence(r.found, r.found_toxic, documents, toxic) >= least)
+    places = sample.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(names)})
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [sentence_patterns(text, places.value) for text in batch.column("text").to_pylist()]
+            columns = [batch.column("toxic"), pa.array([list(r) for r in rows], pa.list_(pa.list_(pa.int32()))),
+                       pa.array([list(r.values()) for r in rows], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", "found", "times"])
+
+    rows = sample.select("text", "toxic").mapInArrow(located, "toxic int, found array<array<int>>, times array<int>").toArrow().to_pylist()
+    return fit_patterns([Counter(dict(zip(map(tuple, r["found"]), r["times"]))) for r in rows], [r["toxic"] for r in rows], names)
 
 
 def score(docs: DataFrame, model: SentenceModel, into: str = "score") -> DataFrame:
@@ -179,14 +240,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, limit: int = FIT_DOCUMENTS
     """Fit on the documents whose labels are not held out.
 
     The sample's ids are chosen from ``labels`` first, so that only its texts are read
-    into the join.
+    into the join. A document with several labels is toxic if one of them says so.
     """
     chosen = (
         labels.where(~is_held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
-        .select("doc_id", "toxic")
+        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
-        .dropDuplicates(["doc_id"])
     )
     return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), limit)
 
