@@ -113,7 +113,8 @@ def with_proofs(leaves: DataFrame) -> DataFrame:
     digest. An empty table stays empty.
     """
     tree = F.coalesce(F.concat(F.lit("="), "part"), F.lit(""))
-    levels = tree_levels(placed(leaves.withColumn("tree", tree), ["id", "digest"]))
+    # written first, as ordering reads its input twice and the rows' own columns may be long
+    levels = tree_levels(placed(written(leaves.withColumn("tree", tree), "leaves"), ["id", "digest"]))
     tops = [
         nodes.where("first = 0 AND last = size - 1").select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
         for nodes in levels
