@@ -8,7 +8,7 @@ combining, and the post-existence check is a semi/anti join on post keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.schemas import LINK_DUPLICATE, LINK_LINKED
@@ -17,6 +17,8 @@ from forumlens.schemas import LINK_DUPLICATE, LINK_LINKED
 # and the later codes 24 and 25, which the dump also uses for changes to a post.
 EDIT_TYPES = (4, 5, 6, 24, 25)
 CLOSE_TYPE = 10
+# History types that set a field: when the post was written, edited or rolled back.
+FIELD_TYPES = {"title": (1, 4, 7), "body": (2, 5, 8), "tags": (3, 6, 9)}
 
 
 def link_graph_summary(postlinks: DataFrame, post_keys: DataFrame) -> DataFrame:
@@ -86,3 +88,39 @@ FROM (SELECT DISTINCT sites, id, CAST(year(creationdate) AS INTEGER) AS year, us
       FROM posthistory WHERE posthistorytypeid IN (4, 5, 6, 24, 25))
 GROUP BY 1, 2
 """
+
+
+def post_versions(posthistory: DataFrame) -> DataFrame:
+    """``(sites, postid, version, revisionguid, title, body, tags, valid_from, valid_to)``.
+
+    The events of one revision are gathered first, each field as the last text it was set to,
+    wrapped so that a field set to null differs from one left alone. Then every version takes
+    what it doesn't set from the versions before it. Repeated rows change nothing.
+    """
+    kind = F.col("posthistorytypeid")
+    set_to = [F.max(F.when(kind.isin(*types), F.struct("id", "text"))).alias(f) for f, types in FIELD_TYPES.items()]
+    revisions = (
+        posthistory.where(kind.isin(*[t for types in FIELD_TYPES.values() for t in types]))
+        .groupBy("sites", "postid", "revisionguid")
+        .agg(F.min("creationdate").alias("valid_from"), F.min("id").alias("first_id"), *set_to)
+    )
+    order = Window.partitionBy("sites", "postid").orderBy("valid_from", "first_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return revisions.select(
+        "sites", "postid", F.row_number().over(order).alias("version"), "revisionguid",
+        *[F.last(f, ignorenulls=True).over(so_far)["text"].alias(f) for f in FIELD_TYPES],
+        "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
+    )
+
+
+POST_VERSIONS_SQL = """
+WITH r AS (SELECT sites, postid, revisionguid, min(creationdate) AS valid_from, min(id) AS first_id,
+                  arg_max({'v': text}, id) FILTER (posthistorytypeid IN (1, 4, 7)) AS title,
+                  arg_max({'v': text}, id) FILTER (posthistorytypeid IN (2, 5, 8)) AS body,
+                  arg_max({'v': text}, id) FILTER (posthistorytypeid IN (3, 6, 9)) AS tags
+           FROM posthistory WHERE posthistorytypeid BETWEEN 1 AND 9 GROUP BY 1, 2, 3)
+SELECT sites, postid, CAST(row_number() OVER w AS INTEGER) AS version, revisionguid,
+       (last_value(title IGNORE NULLS) OVER w).v AS title, (last_value(body IGNORE NULLS) OVER w).v AS body,
+       (last_value(tags IGNORE NULLS) OVER w).v AS tags, valid_from, lead(valid_from) OVER w AS valid_to
+FROM r WINDOW w AS (PARTITION BY sites, postid ORDER BY valid_from, first_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import badges as B
 from forumlens.operators import overview as O
+from forumlens.operators import trends
 from forumlens.operators import votes as V
 from forumlens.session import new_run_folder
 from forumlens.sources.reports import write_report
@@ -64,3 +65,9 @@ def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "users"), posts, read_table(spark, root, "comments"),
         read_table(spark, root, "badges"),
     )
+
+
+def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the users who first contributed in a month contribute in each later one."""
+    posts = latest_posts(spark, root, ("creationdate", "owneruserid"))
+    return trends.contributor_retention(posts, read_table(spark, root, "comments"))

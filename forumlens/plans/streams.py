@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.session import new_run_folder
 from forumlens.sources.tables import read_table
-from forumlens.streaming import comments, dumps, votes
+from forumlens.streaming import comments, dumps, unanswered, votes
 
 
 def stream_daily_votes(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +28,9 @@ def stream_dump_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The typed, de-duplicated posts table kept up to date from the dump-line stream."""
     run = new_run_folder(spark, "stream_dump_ingest")
     return dumps.run_posts_store(spark, root, "dump_lines.parquet", f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
+    """The questions without an answer, from the posts stream."""
+    run = new_run_folder(spark, "stream_unanswered_questions")
+    return unanswered.run_unanswered_questions(spark, root, "posts.parquet", f"{run}/out", f"{run}/checkpoint")

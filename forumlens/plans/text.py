@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.split import is_validation
 from forumlens.operators import text as X
+from forumlens.operators import trends
 from forumlens.sources.tables import latest_posts
 
 _TEXT_COLS = ("title", "tags")
@@ -66,3 +67,13 @@ def site_tag_text(spark: SparkSession, root: str) -> DataFrame:
 def approx_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequent tags per site with bounded-memory approximate counts."""
     return X.approx_tag_counts(_posts(spark, root))
+
+
+def tag_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's share of a site's questions, month by month."""
+    return trends.tag_trends(latest_posts(spark, root, ("posttypeid", "creationdate", "tags")))
+
+
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that share questions, with how alike their questions are."""
+    return trends.related_tags(latest_posts(spark, root, ("posttypeid", "creationdate", "tags")))

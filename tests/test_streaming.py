@@ -10,6 +10,7 @@ from forumlens.sources.conform import conform
 from forumlens.sources.tables import read_table
 from forumlens.streaming import comments as stream_comments
 from forumlens.streaming import dumps as stream_dumps
+from forumlens.streaming import unanswered as stream_unanswered
 from forumlens.streaming import votes as stream_votes
 from tests.oracle import assert_same, duck
 
@@ -80,3 +81,32 @@ def test_posts_stream_keeps_greatest_row(spark, data_root, tmp_folder):
             os.replace(f"{tmp_folder}/staging/{f}", f"{incoming}/{f}")
     got = stream_dumps.run_posts_store(spark, incoming, "part*.parquet", f"{tmp_folder}/o", f"{tmp_folder}/c")
     assert sorted(map(tuple, got.select(*typed.columns).collect()), key=str) == want
+
+
+def test_unanswered_questions_match_sql(spark, data_root):
+    for which in ("sf0.01", "odd"):
+        root = f"{data_root}/{which}"
+        assert_same(jobs.stream_unanswered_questions(spark, root), duck(root), stream_unanswered.STREAM_UNANSWERED_QUESTIONS_SQL)
+
+
+def test_answers_take_questions_off_the_list_between_runs(spark, odd, tmp_folder):
+    """Versions of made-up posts arrive in waves: late answers, changed questions, an answer that moves."""
+    schema = read_table(spark, odd, "posts").schema
+
+    def post(i, kind, parent, score, title=None):
+        row = dict.fromkeys(schema.names)
+        row.update(id=i, posttypeid=kind, parentid=parent, score=score, title=title, sites="a")
+        return tuple(row.values())
+
+    waves = [
+        [post(1, 1, None, 0, "one"), post(2, 1, None, 0, "two"), post(13, 2, 3, 0)],
+        [post(11, 2, 1, 0), post(2, 1, None, 5, "two, edited"), post(3, 1, None, 0, "answered before it came")],
+        [post(2, 1, None, 1, "two, older"), post(11, 2, 2, 0), post(11, 2, 1, 9)],
+    ]
+    expected = [{(1, "one"), (2, "two")}, {(2, "two, edited")}, {(1, "one")}]
+    incoming = f"{tmp_folder}/incoming"
+    for i, (rows, want) in enumerate(zip(waves, expected)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{incoming}/wave{i}")
+        for _ in range(2):  # a second run finds nothing new
+            got = stream_unanswered.run_unanswered_questions(spark, incoming, "wave*", f"{tmp_folder}/o", f"{tmp_folder}/c")
+            assert {(r.id, r.title) for r in got.collect()} == want
