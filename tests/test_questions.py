@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from forumlens.functions.text import default_stop_words
-from forumlens.operators import graph, similarity
+from forumlens.operators import experts, graph, similarity
 from forumlens.plans import questions as jobs
 from forumlens.sources.tables import latest_posts
 from tests.oracle import assert_same, duck
@@ -18,6 +18,7 @@ LINKS = "sites string, id long, postid long, relatedpostid long, linktypeid int"
 CASES = [
     (jobs.near_duplicate_questions, similarity.NEAR_DUPLICATE_QUESTIONS_SQL),
     (jobs.duplicate_question_groups, graph.DUPLICATE_QUESTION_GROUPS_SQL),
+    (jobs.suggest_answerers, experts.SUGGEST_ANSWERERS_SQL),
 ]
 
 
@@ -108,3 +109,20 @@ def test_rank_equals_exact_solution(spark, data_root, which):
 def test_rank_without_answers_is_empty(spark, tmp_folder):
     rows = [("a", 1, 1, None, 3, "t"), ("a", 2, 2, 1, 3, None), ("a", 3, 2, 1, None, None)]
     assert graph.answerer_rank(spark.createDataFrame(rows, POSTS), tmp_folder + "/run").count() == 0
+
+
+def test_best_users_equal_full_scoring(spark):
+    rng = random.Random(8)
+    counts = {(f"t{t}", u): int(rng.paretovariate(1.1)) for t in range(12) for u in range(40) if rng.random() < 0.4 + 0.6 * (t % 3 == 0)}
+    counts |= {("lone", 3): 2}
+    tags = [f"t{t}" for t in range(12)] + ["lone", "unused"]
+    sets = sorted({tuple(sorted(rng.sample(tags, rng.randint(1, 5)))) for _ in range(80)} | {("lone",), ("unused",)})
+    experience = spark.createDataFrame([("a", t, u, n) for (t, u), n in counts.items()], "sites string, tag string, userid long, n long")
+    table = spark.createDataFrame([("a", list(s)) for s in sets], "sites string, tags array<string>")
+    found = {tuple(r.tags): [(b.score, b.userid) for b in r.best] for r in experts.best_users(table, experience, 6).collect()}
+    for own in sets:
+        scores = collections.Counter()
+        for (tag, user), n in counts.items():
+            scores[user] += n * (tag in own)
+        best = sorted(((n, u) for u, n in scores.items() if n), key=lambda s: (-s[0], s[1]))[:6]
+        assert found.get(own, []) == best
