@@ -1,9 +1,9 @@
-"""How tags and contributors develop: tag shares by month, tags that go together, and how
-many new contributors stay."""
+"""How tags and contributors develop: tag shares by month, tags that go together, how many
+new contributors stay, and how people move between sites."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import parse_tags
@@ -72,6 +72,39 @@ def contributor_retention(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return counts.join(sizes, ["sites", "cohort"])
 
 
+def member_flows(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """``(from_site, to_site, people, days)``: moves of people from one site to the next they join in on.
+
+    A person is an ``accountid`` with all its users. Contributions shrink to the first of each
+    user before they meet the users, so nobody's activity weighs on a join.
+    """
+    done = posts.select("sites", F.col("owneruserid").alias("id"), "creationdate").unionByName(
+        comments.select("sites", F.col("userid").alias("id"), "creationdate")
+    )
+    first = done.where("id IS NOT NULL").groupBy("sites", "id").agg(F.min("creationdate").alias("start"))
+    people = users.where("accountid IS NOT NULL").select("sites", "id", "accountid").distinct()
+    starts = first.join(people, ["sites", "id"]).groupBy("accountid", "sites").agg(F.min("start").alias("start"))
+    order = Window.partitionBy("accountid").orderBy("start", "sites")
+    moves = starts.select(
+        F.col("sites").alias("from_site"), F.lead("sites").over(order).alias("to_site"),
+        F.date_diff(F.to_date(F.lead("start").over(order)), F.to_date("start")).alias("length"),
+    )
+    return moves.where("to_site IS NOT NULL").groupBy("from_site", "to_site").agg(
+        F.count("*").alias("people"), F.avg("length").alias("days")
+    )
+
+
+MEMBER_FLOWS_SQL = f"""
+WITH p AS ({LATEST_POSTS_SQL}),
+c AS (SELECT sites, owneruserid AS id, creationdate FROM p UNION ALL SELECT sites, userid, creationdate FROM comments),
+s AS (SELECT accountid, c.sites, min(c.creationdate) AS start FROM c JOIN users u ON u.sites = c.sites AND u.id = c.id
+      WHERE accountid IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT sites AS from_site, lead(sites) OVER w AS to_site,
+             date_diff('day', CAST(start AS DATE), CAST(lead(start) OVER w AS DATE)) AS length
+      FROM s WINDOW w AS (PARTITION BY accountid ORDER BY start, sites))
+SELECT from_site, to_site, CAST(count(*) AS BIGINT) AS people, avg(length) AS days
+FROM m WHERE to_site IS NOT NULL GROUP BY 1, 2"""
+
 _QUESTIONS_SQL = f"""
 WITH p AS ({LATEST_POSTS_SQL}),
 q AS (SELECT sites, id, CAST(date_trunc('month', creationdate) AS DATE) AS month,

@@ -71,3 +71,9 @@ def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many of the users who first contributed in a month contribute in each later one."""
     posts = latest_posts(spark, root, ("creationdate", "owneruserid"))
     return trends.contributor_retention(posts, read_table(spark, root, "comments"))
+
+
+def member_flows(spark: SparkSession, root: str) -> DataFrame:
+    """From which site people move on to which next one, and after how many days."""
+    posts = latest_posts(spark, root, ("creationdate", "owneruserid"))
+    return trends.member_flows(read_table(spark, root, "users"), posts, read_table(spark, root, "comments"))

@@ -6,13 +6,16 @@ Every run writes into its own fresh folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.schemas import entity, table_name
+from forumlens.schemas import ENTITIES, entity, table_name
 from forumlens.session import new_run_folder
 from forumlens.sources import csvio, dumps
+from forumlens.sources.changes import change_log
 from forumlens.sources.conform import conform
+from forumlens.sources.reports import materialize
 from forumlens.sources.store import VersionedStore
 from forumlens.sources.tables import read_table
 
@@ -99,3 +102,15 @@ load_badges_store = _load_query("Badges")
 load_tags_store = _load_query("Tags")
 load_postlinks_store = _load_query("PostLinks")
 load_posthistory_store = _load_query("PostHistory")
+
+
+def dump_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """What the dump batch would change in all eight stored tables, which stay as they are."""
+    folder, lines, changes = new_run_folder(spark, "dump_change_log"), read_table(spark, root, "dump_lines"), []
+    for e in ENTITIES.values():
+        raw, _ = dumps.parse_dump_lines(lines, e.name)
+        batch = materialize(conform(raw, e.name), f"{folder}/{table_name(e.name)}")
+        incomplete = batch.where(" OR ".join(f"{k} IS NULL" for k in e.key)).count()
+        log.info("%s: %d records with a null key rejected", e.name, incomplete)
+        changes.append(change_log(read_table(spark, root, table_name(e.name)), batch, e.name))
+    return reduce(DataFrame.unionByName, changes)

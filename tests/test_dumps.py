@@ -215,3 +215,34 @@ def test_store_load_matches_brute_force(spark, dump_case, name):
     merged.update(_greatest(batch, names, e.key))
     got = getattr(jobs, f"load_{name.lower()}_store")(spark, root).select(*names).collect()
     assert sorted(map(tuple, got), key=_typed_key) == sorted(merged.values(), key=_typed_key)
+
+
+def _shown(value):
+    """A value as the change log writes it."""
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return str(value).lower()
+    text = str(value)
+    return text.rstrip("0") if "." in text else text
+
+
+def test_change_log_matches_brute_force(spark, dump_case):
+    root, (raw, _) = dump_case
+    expected = []
+    for e in ENTITIES.values():
+        names, table = e.typed_schema().names, e.name.lower()
+        types = [t for _, t in e.columns]
+        batch = [tuple(_cast(v, t) for v, t in zip(r[:-1], types)) + (r[-1],) for r in raw.get(e.name, [])]
+        batch = _greatest([r for r in batch if all(r[names.index(k)] is not None for k in e.key)], names, e.key)
+        stored = _greatest(duckdb.sql(f"SELECT {', '.join(names)} FROM '{root}/{table}.parquet'").fetchall(), names, e.key)
+        for key, row in batch.items():
+            new = dict(zip(names, row))
+            start = (table, new["sites"], new["id"], _shown(new[e.key[2]]) if len(e.key) > 2 else "")
+            if key not in stored:
+                expected.append((*start, "new", "", None, None))
+            else:
+                old = dict(zip(names, stored[key]))
+                expected += [(*start, "changed", c, _shown(old[c]), _shown(new[c])) for c in names if old[c] != new[c]]
+    got = [tuple(r) for r in jobs.dump_change_log(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str) and {r[4] for r in got} == {"new", "changed"}

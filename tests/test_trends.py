@@ -8,6 +8,7 @@ CASES = [
     (text.tag_trends, trends.TAG_TRENDS_SQL),
     (text.related_tags, trends.RELATED_TAGS_SQL),
     (activity.contributor_retention, trends.CONTRIBUTOR_RETENTION_SQL),
+    (activity.member_flows, trends.MEMBER_FLOWS_SQL),
 ]
 
 
