@@ -59,8 +59,8 @@ def posts_of_type(posts: DataFrame, kind: int) -> DataFrame:
 
 
 def qa_per_year(posts: DataFrame, keep_zero: bool = False) -> DataFrame:
-    """``(year, no_of_ques, no_of_ans)`` by each post's own creation year, ascending."""
-    with_year = posts.select(F.year("creationdate").cast("int").alias("year"), "posttypeid")
+    """``(year, no_of_ques, no_of_ans)`` by each post's own creation year, ascending; posts without a date count in none."""
+    with_year = posts.where(F.col("creationdate").isNotNull()).select(F.year("creationdate").cast("int").alias("year"), "posttypeid")
     return paired_counts(
         with_year, ["year"], ("no_of_ques", _is(QUESTION)), ("no_of_ans", _is(ANSWER)), keep_zero
     ).orderBy("year")

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.plans import activity, comments, dumps, posts, tagging, text, users
+from forumlens.plans import activity, comments, dumps, posts, refresh, tagging, text, users
 from forumlens.schemas import ENTITIES
 from forumlens.session import build_session
 from forumlens.sources.reports import write_report
@@ -37,6 +37,7 @@ def jobs() -> dict[str, Job]:
         "votes-reports": activity.run_votes_reports,
         "users-reports": users.run_users_reports,
         "comments-reports": comments.run_comments_reports,
+        "refresh": refresh.run_refresh,
         "common-terms": _report(text.common_terms_report),
         "predict-tags": _report(tagging.tag_predictor),
         **{f"parse-{n.lower()}": _per_entity(dumps.dump_to_raw, n) for n in names},
