@@ -4,8 +4,8 @@ Every paragraph gives points for its length and commas to the elements around it
 its parent, half to the next, a third to the one above. Text inside links earns nothing.
 The element with the most points holds the article. If it lies inside an ``article`` or
 ``main`` element, all of that element's text belongs to it, however short its parts are.
-Neighbours that score well beside it are kept too. Elements that never hold article text (menus, footers, scripts) take no part,
-nor do forms and elements named as adverts, notices or comments, unless the article itself
+Neighbours that score well beside it are kept too. Elements that never hold article text
+(menus, footers, scripts) take no part, nor do forms and elements named as adverts, notices or comments, unless the article itself
 lies inside them: some pages are one large form, or name their layout after its sidebar.
 """
 
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,32 +53,27 @@ CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 SIBLING_SHARE = 0.2
 
 
+MAIN = ("article", "main")
+
+
 class Element:
-    """``beside``: never holds article text. ``marks``: names that tell the same, unless the article is inside."""
+    """``beside``: never holds article text. ``marks``: names that tell the same, unless the article is inside.
 
-    __slots__ = ("tag", "above", "beside", "marks", "points")
+    ``article`` is the nearest ``article`` or ``main`` element, itself included.
+    """
 
-    def __init__(self, tag: str, above: Element | None, beside: bool, marks: list[str]):
-        self.tag, self.above, self.beside, self.marks, self.points = tag, above, beside, marks, 0.0
+    __slots__ = ("tag", "above", "place", "beside", "marks", "article", "points")
 
-    def around(self) -> Iterator[Element]:
-        """The element and all that it lies in, from the inside out."""
-        element = self
-        while element is not None:
-            yield element
-            element = element.above
+    def __init__(self, tag: str, above: Element | None, place: int = 0, marks: Sequence[str] = ()):
+        self.tag, self.above, self.place, self.marks, self.points = tag, above, place, marks, 0.0
+        self.beside = above is not None and is_beside(tag, above)
+        self.article = self if tag in MAIN else above and above.article
 
 
 def is_beside(tag: str, above: Element) -> bool:
     """Whether an element, or one around it, never holds article text."""
-    if above.beside or tag in BOILERPLATE:
-        return True
-    if tag == "header":  # an article's own header holds its title
-        around = above
-        while around and around.tag not in ("article", "main"):
-            around = around.above
-        return around is None
-    return False
+    # an article's own header holds its title
+    return above.beside or tag in BOILERPLATE or (tag == "header" and above.article is None)
 
 
 def marks_of(tag: str, attributes: str) -> list[str]:
@@ -88,19 +84,31 @@ def marks_of(tag: str, attributes: str) -> list[str]:
     return ["form"] * (tag == "form") + [m[0] for m in found if not m[1]]
 
 
-def blocks_of(page: str) -> Iterator[tuple[Element, str, float]]:
-    """Text blocks in page order: the element that holds each, its text, its share of link text."""
-    open_element = Element("html", None, False, [])
+# The element that holds a text block, its text, its share of link text.
+Block = tuple[Element, str, float]
+
+
+def read_page(page: str) -> tuple[list[Element], list[Block]]:
+    """A page's elements in the order they begin, and its text blocks that may belong to the article."""
+    here = Element("html", None)
+    elements, blocks = [here], []
+    is_open = Counter()  # open elements below the first, by tag
     parts: list[str] = []
     linked, in_link, at = 0, 0, 0
 
-    def block() -> list[tuple[Element, str, float]]:
+    def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        share = min(1.0, linked / max(1, len(text)))
+        if text and not here.beside:
+            blocks.append((here, text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
-        return [(open_element, text, share)] if text and not open_element.beside else []
+
+    def close() -> str:
+        nonlocal here
+        tag, here = here.tag, here.above
+        is_open[tag] -= 1
+        return tag
 
     while at < len(page):
         found = TOKEN.search(page, at)
@@ -120,35 +128,58 @@ def blocks_of(page: str) -> Iterator[tuple[Element, str, float]]:
             if tag == "br":
                 parts.append(" ")
             continue
-        yield from block()
+        end_block()
         if closing:
-            around = open_element
-            while around and around.tag != tag:
-                around = around.above
-            if around and around.above:
-                open_element = around.above
+            while is_open[tag] and close() != tag:
+                pass
             continue
-        while open_element.above and open_element.tag in CLOSED_BY and (
-            CLOSED_BY[open_element.tag] is None or tag in CLOSED_BY[open_element.tag]
-        ):
-            open_element = open_element.above
+        while here.above and here.tag in CLOSED_BY and (CLOSED_BY[here.tag] is None or tag in CLOSED_BY[here.tag]):
+            close()
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
-            open_element = Element(tag, open_element, is_beside(tag, open_element), marks_of(tag, found[3]))
-    yield from block()
+            here = Element(tag, here, len(elements), marks_of(tag, found[3]))
+            elements.append(here)
+            is_open[tag] += 1
+    end_block()
+    return elements, blocks
 
 
 def points_of(text: str, linked: float) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
 
 
-def is_marked(element: Element) -> bool:
-    return bool(element.marks) and element.tag not in ARTICLE
+class Contents:
+    """What each element holds, itself and all below it, by the element's place in the page.
 
+    ``points`` of its blocks, the ``first`` of them, the tags directly around them
+    (``holders``), and for those inside an unmarked ``article`` or ``main`` also the tags of
+    these (``inner``).
+    """
 
-def unmarked(blocks: list[tuple[Element, str, float]]) -> list[tuple[Element, str, float]]:
+    def __init__(self, elements: list[Element], blocks: list[Block]):
+        self.points = [0.0] * len(elements)
+        self.first = [len(blocks)] * len(elements)
+        self.holders: list[frozenset[str]] = [frozenset()] * len(elements)
+        self.inner = list(self.holders)
+        for number, (holder, text, linked) in enumerate(blocks):
+            self.points[holder.place] += points_of(text, linked)
+            self.first[holder.place] = min(self.first[holder.place], number)
+            self.holders[holder.place] = frozenset({holder.tag} & {"h1", *MAIN})
+        for element in reversed(elements):  # what is below comes before what is around
+            i = element.place
+            if element.tag in MAIN and not element.marks and self.first[i] < len(blocks):
+                self.inner[i] |= self.holders[i] | {element.tag}
+            if element.above:
+                j = element.above.place
+                self.points[j] += self.points[i]
+                self.first[j] = min(self.first[j], self.first[i])
+                self.holders[j] |= self.holders[i]
+                self.inner[j] |= self.inner[i]
+
+
+def unmarked(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Blocks outside marked elements, after taking the marks off those that hold the article.
 
     Such an element outweighs all text outside marks, and is a form, is named after a part of
@@ -156,54 +187,87 @@ def unmarked(blocks: list[tuple[Element, str, float]]) -> list[tuple[Element, st
     too, but without one. A form around an ``article`` and any element around ``main`` need no
     weight. No element beside an ``article`` or ``main`` that has text outside marks can hold
     the article.
+
+    Text outside marks only grows as marks are taken off, so an element that doesn't hold the
+    article never will: each is judged once, the heaviest first.
     """
-    while True:
-        free, articles, weights, inner = [], set(), {}, {}
-        total = 0.0
-        for block in blocks:
-            around = list(block[0].around())
-            marked = [e for e in around if is_marked(e)]
-            points = points_of(*block[1:])
-            if not marked:
-                free.append(block)
-                total += points
-                articles.update(e for e in around if e.tag in ("article", "main"))
-            for element in marked:
-                weights[element] = weights.get(element, 0.0) + points
-                at = around.index(element)
-                own = {e.tag for e in around[:at] if e.tag in ("article", "main") and not e.marks}
-                if own and not any(e.tag in ("article", "main") for e in around[at:]):
-                    inner.setdefault(element, set()).update(own, {block[0].tag})
-
-        def holds_article(element: Element) -> bool:
-            own = inner.get(element, set())
-            if not articles <= set(element.around()):
-                return False
-            if "main" in own or ("article" in own and element.tag == "form"):
-                return True
-            layout = all(m == "form" or LAYOUT.fullmatch(m) for m in element.marks)
-            return weights[element] > total and (layout or "h1" in own or ("article" in own and not free))
-
-        holders = [e for e in weights if holds_article(e)]
-        if not holders:
-            return free
-        max(holders, key=weights.__getitem__).marks = []
+    contents = Contents(elements, blocks)
+    marked = [bool(e.marks) and e.tag not in ARTICLE for e in elements]
+    below: list[list[Element]] = [[] for _ in elements]
+    ends = list(range(1, len(elements) + 1))  # where the elements inside each one end
+    own = [0.0] * len(elements)
+    for element in reversed(elements[1:]):
+        below[element.above.place].append(element)
+        ends[element.above.place] = max(ends[element.above.place], ends[element.place])
+    for holder, text, linked in blocks:
+        own[holder.place] += points_of(text, linked)
+    has_text = {holder.place for holder, _, _ in blocks}
+    free = [False] * len(elements)
+    total, any_free = 0.0, False
+    deepest: Element | None = None  # of the articles with free text, while each lies in the next
+    beside_each_other = False
+
+    def lies_in(element: Element, around: Element) -> bool:
+        return around.place <= element.place < ends[around.place]
+
+    def set_free(top: Element) -> None:
+        nonlocal total, any_free, deepest, beside_each_other
+        waiting = [top]
+        while waiting:
+            element = waiting.pop()
+            if marked[element.place]:
+                continue
+            free[element.place] = True
+            waiting += below[element.place]
+            if element.place in has_text:
+                total += own[element.place]
+                any_free = True
+                if element.article and (deepest is None or lies_in(element.article, deepest)):
+                    deepest = element.article
+                elif element.article and not lies_in(deepest, element.article):
+                    beside_each_other = True
+
+    def holds_article(element: Element) -> bool:
+        if beside_each_other or (deepest and not lies_in(element, deepest)):
+            return False
+        inner = contents.inner[element.place] if element.article is None else ()
+        if "main" in inner or ("article" in inner and element.tag == "form"):
+            return True
+        layout = all(m == "form" or LAYOUT.fullmatch(m) for m in element.marks)
+        return contents.points[element.place] > total and (
+            layout or "h1" in inner or ("article" in inner and not any_free)
+        )
+
+    set_free(elements[0])
+    candidates = [e for e in elements if marked[e.place] and contents.first[e.place] < len(blocks)]
+    for element in sorted(candidates, key=lambda e: (-contents.points[e.place], contents.first[e.place], -e.place)):
+        if holds_article(element):
+            marked[element.place] = False
+            if free[element.above.place]:
+                set_free(element)
+    return [block for block in blocks if free[block[0].place]]
 
 
 def whole_article(element: Element) -> Element:
     """The outermost ``article`` around an element, else the outermost ``main``, else itself."""
-    around = list(element.around())
-    for tag in ("main", "article"):
-        element = next((e for e in reversed(around) if e.tag == tag), element)
-    return element
+    outermost: dict[str, Element] = {}
+    around = element.article
+    while around is not None:
+        outermost[around.tag] = around
+        around = around.above and around.above.article
+    return outermost.get("article") or outermost.get("main") or element
 
 
 def main_text(page: str) -> str:
-    """The article's blocks, one a line; empty if the page has none."""
-    blocks = unmarked(list(blocks_of(page)))
+    """The article's blocks, one a line; empty if the page has none.
+
+    The work grows with the length of the page, however deep its elements are nested.
+    """
+    elements, blocks = read_page(page)
+    blocks = unmarked(elements, blocks)
     if not blocks:
         return ""
-    elements: dict[Element, int] = {}
+    scored: dict[Element, int] = {}
     for holder, text, linked in blocks:
         points = points_of(text, linked)
         # text directly in a container counts for it; a paragraph's text for what is around it
@@ -214,20 +278,15 @@ def main_text(page: str) -> str:
             if element is None:
                 break
             element.points += points / part
-            elements.setdefault(element, len(elements))
+            scored.setdefault(element, len(scored))
             element = element.above
-    best = max(elements, key=lambda e: (e.points, -elements[e]))
+    best = max(scored, key=lambda e: (e.points, -scored[e]))
     least = SIBLING_SHARE * best.points
     best = whole_article(best)
-
-    def kept(element: Element) -> bool:
-        while element is not None:
-            if element is best or (element.above is best.above and element.points >= least):
-                return True
-            element = element.above
-        return False
-
-    return "\n".join(text for holder, text, _ in blocks if kept(holder))
+    kept: list[bool] = []
+    for e in elements:
+        kept.append(e is best or (e.above is best.above and e.points >= least) or (e.above is not None and kept[e.above.place]))
+    return "\n".join(text for holder, text, _ in blocks if kept[holder.place])
 
 
 def extract(pages: DataFrame, page: str = "html", into: str = "text") -> DataFrame:

@@ -59,13 +59,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def grams(urls: DataFrame) -> DataFrame:
-    """A row for each character of ``url`` and its end: the character after those before it."""
-    padded = F.concat(F.lit(START * ORDER), F.col("url"), F.lit(END))
-    places = F.sequence(F.lit(1), F.length("url") + 1)
-    return urls.select(
-        *[c for c in urls.columns if c != "url"],
-        F.explode(F.transform(places, lambda i: F.substring(padded, i, F.lit(ORDER + 1)))).alias("gram"),
-    )
+    """A row for each character of ``url`` and its end: the character after those before it.
+
+    The URL is split into characters once; reading each place of a long text by its number
+    would start from the beginning every time.
+    """
+    others = [c for c in urls.columns if c != "url"]
+    characters = F.split(F.concat(F.lit(START * ORDER), F.col("url"), F.lit(END)), "")
+    places = F.sequence(F.lit(0), F.size("characters") - ORDER - 1)
+    gram = F.transform(places, lambda i: F.concat(*[F.get("characters", i + k) for k in range(ORDER + 1)]))
+    return urls.select(*others, characters.alias("characters")).select(*others, F.explode(gram).alias("gram"))
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
@@ -129,6 +132,7 @@ def url_scores(judged: DataFrame) -> DataFrame:
 def calibrated_border(scores: DataFrame) -> float:
     """The score from which URLs are allowed: the one with the fewest errors, each side
     weighed alike, on labelled URLs that taught nothing. 0 without such URLs of both kinds.
+    Between two scores it lies in the middle, as new URLs score less clearly than labelled ones.
 
     Counts scores in bins, of which there is a fixed number.
     """
@@ -144,9 +148,10 @@ def calibrated_border(scores: DataFrame) -> float:
         return 0.0
     places = sorted({r.bin for r in bins})
     errors = []
-    for i, border in enumerate([*places, places[-1] + 1]):
-        lost = sum(r["count"] for r in bins if r.verdict == "allow" and r.bin < border) / total["allow"]
-        passed = sum(r["count"] for r in bins if r.verdict == "block" and r.bin >= border) / total["block"]
+    for below, above in zip([places[0] - 1, *places], [*places, places[-1] + 1]):
+        lost = sum(r["count"] for r in bins if r.verdict == "allow" and r.bin < above) / total["allow"]
+        passed = sum(r["count"] for r in bins if r.verdict == "block" and r.bin >= above) / total["block"]
+        border = (below + 1 + above) / 2
         errors.append((lost + passed, abs(border), border))
     return min(errors)[2] * BIN
 

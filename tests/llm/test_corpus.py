@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -162,6 +163,37 @@ def test_url_rules_and_models(spark):
     assert (judged[900].host, judged[901].path) == ("", "")
 
 
+def test_models_judge_urls_that_no_rule_fits(spark):
+    """Rules teach that shop pages under .net are blocked and wiki pages under .org are allowed."""
+    rng = random.Random(3)
+    word = lambda letters: "".join(rng.choices(letters, k=8))
+    rows = [(i, f"http://{word('abcde')}.net/buy-now/{word('xyz')}" if i % 2 else f"http://{word('abcde')}.org/fr/wiki/{word('mno')}")
+            for i in range(400)]
+    new = [(1_000 + i, f"http://{word('abcde')}.info/buy-now/{word('xyz')}" if i % 2 else f"http://{word('abcde')}.info/wiki/{word('mno')}")
+           for i in range(60)]
+    judged = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows + new, "page_id long, url string")).collect()}
+    assert all(judged[i].rule is None and judged[i].verdict == ("block" if i % 2 else "allow") for i, _ in new)
+
+
+def test_very_long_urls(spark):
+    text = "http://a.example.info/" + "päth/" * 200_000
+    table = spark.createDataFrame([(1, text), (2, "http://b.net/"), (3, "http://b.org/fr/")], "page_id long, url string")
+    start = time.monotonic()
+    judged = {r.page_id: r for r in url_filter.judge_urls(table).collect()}
+    assert len(judged[1].path) == 1_000_001 and judged[1].score is not None
+    assert time.monotonic() - start < 60
+
+
+def test_character_sequences_of_urls(spark):
+    urls = ["", "aß/", "http://x.org"]
+    found = collections.defaultdict(list)
+    for r in url_filter.grams(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, url string")).collect():
+        found[r.i].append(r.gram)
+    for i, url in enumerate(urls):
+        padded = url_filter.START * url_filter.ORDER + url + url_filter.END
+        assert found[i] == [padded[k : k + url_filter.ORDER + 1] for k in range(len(url) + 1)]
+
+
 def test_toxic_sentences_are_learnt_from_documents(spark):
     # "grobble" stands for an insult; the word is made up for the test
     texts = [". ".join(prose(100 * i + s, 8) for s in range(6)) + (". you grobbled thing" if i % 4 == 0 else "") for i in range(400)]
@@ -259,6 +291,15 @@ def test_long_text_beside_a_short_article_stays_out():
         assert html_text.main_text(page) == "Short."
 
 
+@pytest.mark.parametrize("piece", [
+    "<form>x, y", "<menu>x", "<div class=sidebar>x", "<article>x", "</q></zz><div>x", "<div class=comments><article><h1>x</h1>",
+])
+def test_deeply_nested_pages_take_no_longer(piece):
+    start = time.monotonic()
+    html_text.main_text(piece * 10_000)
+    assert time.monotonic() - start < 10
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     for result in (ngram_join.near_copies(none), suffix_dedup.removal_digests(none), mixing.words_taken(none), sharding.placed_documents(none)):
