@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.frames import checkpointed
+from forumlens.llm.frames import checkpointed, restored, set_aside
 
 BLOCKS = 4096
 MOST_REPEATS = 3
@@ -179,8 +179,16 @@ def mixed_documents(drawn: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def mix_of(docs: DataFrame) -> DataFrame:
+    """The mix with the columns of ``docs``: shard after shard, each in random order."""
+    used = ("doc_id", "text", "source")
+    return restored(mixed_documents(draw_mix(set_aside(docs, used))), docs.columns, used)
+
+
 def words_taken(docs: DataFrame) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)``: the words that the mix takes of each document."""
+    """``(doc_id, size, source_size, target, taken, shards)``: the words that the mix takes of each
+    document, and the output shards that hold it, one for each time that it is taken."""
     return draw_mix(docs.select("doc_id", "text", "source")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("mix_shards")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("mix_shards")).alias("taken"),
+        F.col("mix_shards").alias("shards"),
     )

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.components import smallest_reachable
-from forumlens.llm.frames import written
+from forumlens.llm.frames import restored, set_aside, written
 from forumlens.llm.hashing import BASES, Powers, PrefixHashes, mix
 
 WORDS = 5
@@ -269,11 +269,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def first_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
-    Of rows that share an id, one stays; rows without an id all stay. All columns are kept.
+    A document is known by its id and its text, so different texts with one id, or without
+    one, are judged each by itself. Ids come before null. Of rows with equal id and text one
+    stays. All columns are kept.
     """
-    found = near_copies(docs)
-    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    one_id = Window.partitionBy(F.coalesce("doc_id", F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    place = F.when(F.col("doc_id").isNull(), 1).otherwise(F.row_number().over(one_id))
-    rest = docs.join(gone, "doc_id", "left_anti").withColumn("place_of_row", place)
-    return rest.where("place_of_row = 1").select(docs.columns)
+    used = ("doc_id", "text")
+    keyed = set_aside(docs, used).withColumn("key", F.xxhash64("doc_id", "text"))
+    found = near_copies(keyed.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = keyed.select("doc_id", "key").distinct()
+    members = written(found.distinct().join(ids, "key"), "copies")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(by_id).alias("first")).where("n > 1")
+    gone = members.join(first, "component_id").where("key <> first.key").select("key")
+    one_row = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(1), "text"))
+    rest = keyed.join(gone, "key", "left_anti").withColumn("place", F.row_number().over(one_row)).where("place = 1")
+    return restored(rest, docs.columns, used)

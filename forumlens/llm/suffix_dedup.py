@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.frames import written
+from forumlens.llm.frames import restored, set_aside, written
 from forumlens.llm.hashing import BASES, Powers, PrefixHashes, mix
 
 LENGTH = 200
@@ -287,8 +287,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     there is such a column.
     """
     valid, mended = F.is_valid_utf8("cut_text"), F.replace(F.make_valid_utf8("cut_text"), F.lit("�"), F.lit(""))
-    cut = remove_repeats(docs).withColumn("cut_text", F.col("kept").cast("string"))
+    used = ("doc_id", "text", "n_chars")
+    cut = remove_repeats(set_aside(docs, used)).withColumn("cut_text", F.col("kept").cast("string"))
     cut = cut.withColumn("text", F.when(F.col("text").isNotNull(), F.when(valid, F.col("cut_text")).otherwise(mended)))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    return restored(cut, docs.columns, used)

@@ -82,7 +82,15 @@ def test_similar_sets_share_a_key():
 
 def test_one_document_of_each_group_stays(docs):
     kept = [r.doc_id for r in ngram_join.first_of_each(docs).collect()]
-    assert sorted(i for i in kept if i is not None) == [1, 4, 6, 7, 8, 9, 11, 12, 13, 14] and None in kept
+    assert None not in kept and sorted(kept) == [1, 4, 6, 7, 8, 9, 11, 12, 13, 14]
+
+
+def test_texts_that_share_an_id_are_judged_each(spark):
+    one, other, third = prose(30, 60), prose(31, 60), prose(32, 60)
+    rows = [(1, one), (2, other), (2, one + " more"), (2, third), (2, third), (None, prose(33, 60)), (None, one), (None, None)]
+    kept = ngram_join.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, one), (2, other), (2, third), (None, prose(33, 60)), (None, None)]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
 
 
 def test_prefix_tree_finds_every_link():
@@ -128,15 +136,31 @@ def test_mix_comes_near_its_targets(spark, docs):
     for r in taken.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
         assert r.taken <= 3 * r.source_size
     assert taken.where("taken > 3 * size").count() == 0
-    assert sorted(map(tuple, mixing.words_taken(docs).drop("doc_id").collect())) == sorted(
-        map(tuple, mixing.words_taken(docs.repartition(7)).drop("doc_id").collect())
-    )
+    assert sorted(map(str, mixing.words_taken(docs).collect())) == sorted(map(str, mixing.words_taken(docs.repartition(7)).collect()))
     words = np.full(500, 20)
     assert abs((mixing.draw_blocks(words, 12_345, 0) * words).sum() - 12_345) <= 20
     shares = mixing.split_draws(np.array([100, 7, 0]), 8, 0)
     assert shares.sum(1).tolist() == [100, 7, 0] and np.ptp(shares.sum(0)) <= 3
 
 
+def test_every_shard_gets_its_share_of_each_source(spark):
+    rows = [(i, "word " * (10 + i % 30), f"s{i % 5 % 3}") for i in range(4_000)]
+    taken = mixing.words_taken(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    words, targets, held, sources = collections.Counter(), {}, collections.Counter(), collections.defaultdict(set)
+    for r in taken:
+        source = rows[r.doc_id][2]
+        words[source] += r.taken
+        targets[source] = r.target
+        assert r.taken == r.size * len(r.shards)
+        held.update(r.shards)
+        for shard in r.shards:
+            sources[shard].add(source)
+    assert all(abs(words[s] - t) <= 0.01 * t for s, t in targets.items())
+    mean = sum(held.values()) / 64
+    assert set(held) == set(range(64)) and all(0.5 * mean < n < 1.5 * mean for n in held.values())
+    assert all(len(found) == 3 for found in sources.values())
+
+
 def test_shared_targets_respect_limits():
     assert mixing.share_out([60, 60, 60], [5, 2, 1]) == pytest.approx([112.5, 45, 22.5])
     targets = mixing.share_out([10, 100, 100], [5, 2, 1])

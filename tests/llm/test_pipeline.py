@@ -48,6 +48,19 @@ def test_stages_take_out_what_is_planted(spark, corpus):
     assert all(kept[3][i] == kept[2][i] for i in kept[3])
 
 
+def test_stages_keep_columns_that_they_could_use_themselves(spark, corpus):
+    folder, texts, _ = corpus
+    names = ["spans", "place_of_row", "shard", "size", "source_size", "target", "mix_shards", "score", "toxic", "kept", "key", "cut"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *[f"concat('{n}', doc_id) AS {n}" for n in names])
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.written(stage(spark, docs, folder), "stage")
+        assert docs.columns == columns
+        for r in docs.collect():
+            assert [r[n] for n in names] == [f"{n}{r.doc_id}" for n in names]
+    assert corpus_pipeline.STAGES[4][1](spark, docs, folder).count() == docs.count()
+
+
 def test_whole_pipeline_ends_in_tokens_that_decode(spark, corpus):
     tokens = corpus_pipeline.run(spark, corpus[0]).collect()
     assert tokens and all(r.restored for r in tokens)
