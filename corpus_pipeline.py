@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm import bpe, mixing, ngram_join, suffix_dedup, toxicity
-from forumlens.llm.frames import written
+from forumlens.llm.frames import restored, set_aside, written
 from forumlens.llm.queries import tokenizer_ranks
 from forumlens.sources.tables import read_table
 
@@ -21,8 +21,10 @@ REJECTED_FROM = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below ``REJECTED_FROM``; the model learns from ``labels``."""
-    model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model, "toxicity").where(F.col("toxicity") < REJECTED_FROM).select(docs.columns)
+    used = ("doc_id", "text")
+    texts = set_aside(docs, used)
+    scored = toxicity.score(texts, toxicity.fit_on_labels(texts, read_table(spark, sf_dir, "labels")))
+    return restored(scored.where(F.col("score") < REJECTED_FROM), docs.columns, used)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix: each document as often as its source's target weight takes it, or not at all."""
-    return mixing.draw_mix(docs).withColumn("shard", F.explode("mix_shards")).select(docs.columns)
+    return mixing.mix_of(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
