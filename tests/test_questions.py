@@ -59,6 +59,15 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, slots):
     assert {(r.id_a, r.id_b) for r in found if r.linked} == {(1, 2)} & {(b, c) for _, b, c in expected}
 
 
+def test_titles_that_share_few_rare_words_are_not_compared(spark):
+    rows = [("a", ["rare", "seldom", *(f"w{i}-{j}" for j in range(6))]) for i in range(200)]
+    rows += [("a", [f"w{i}-{j}", f"x{i}"]) for i in range(200) for j in range(6) for _ in range(2)]
+    rows += [("a", [f"w{i}-{j}" for j in range(6) for i in range(200)])] * 200
+    sets = spark.createDataFrame(rows, "sites string, words array<string>").distinct()
+    by_key = similarity.meeting_points(sets.where("size(words) = 8"), (4, 5), 4).groupBy("key").count()
+    assert by_key.agg({"count": "max"}).first()[0] == 1
+
+
 def test_share_must_be_above_one_half(spark):
     with pytest.raises(ValueError):
         similarity.similar_sets(spark.createDataFrame([], "sites string, words array<string>"), (1, 2))
