@@ -55,17 +55,16 @@ def run_posts_store(spark: SparkSession, source: str, pattern: str, out: str, ch
 
 def _ingest_sink(spark: SparkSession, out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        classified = dumps.classify_lines(batch).persist()  # every line is parsed once
         try:
-            present = [r.entity for r in dumps.classify_lines(batch).select("entity").distinct().collect()
-                       if r.entity is not None]
+            dumps.log_of(classified).write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
+            present = [r.entity for r in classified.select("entity").distinct().collect() if r.entity is not None]
             for name in present:
-                raw, quarantine = dumps.parse_dump_lines(batch, name)
+                raw, quarantine = dumps.records_of(classified, name)
                 raw.write.mode("overwrite").option("compression", "gzip").parquet(f"{out}/raw/{name}/batch={batch_id}")
                 quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}/batch={batch_id}")
-            dumps.file_log(batch).write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return write
 

@@ -110,3 +110,16 @@ def test_answers_take_questions_off_the_list_between_runs(spark, odd, tmp_folder
         for _ in range(2):  # a second run finds nothing new
             got = stream_unanswered.run_unanswered_questions(spark, incoming, "wave*", f"{tmp_folder}/o", f"{tmp_folder}/c")
             assert {(r.id, r.title) for r in got.collect()} == want
+
+
+def test_file_ingest_parses_each_batch_once(spark, tmp_folder, monkeypatch):
+    calls, classify = [], dumps.classify_lines
+    monkeypatch.setattr(dumps, "classify_lines", lambda lines: calls.append(1) or classify(lines))
+    # Made-up records: one vote and one tag, and a broken line.
+    lines = [("Votes_a.xml", 1, '<row Id="1" PostId="2" />'), ("Tags_a.xml", 1, '<row Id="3" TagName="x" />'),
+             ("Tags_a.xml", 2, '<row Id="4" TagNa')]
+    spark.createDataFrame(lines, "file string, line_no long, line string").coalesce(1).write.parquet(f"{tmp_folder}/in")
+    log = stream_dumps.run_file_ingest(spark, f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/checkpoint")
+    assert sorted(map(tuple, log.collect())) == [("Tags_a.xml", "Tags", "a", 1, 1), ("Votes_a.xml", "Votes", "a", 1, 0)]
+    assert [r.TagName for r in stream_dumps.read_ingested_raw(spark, f"{tmp_folder}/out", "Tags").collect()] == ["x"]
+    assert len(calls) == 1
