@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.plans import activity, comments, posts, users
-from forumlens.schemas import ENTITIES, table_name
+from forumlens.schemas import ENTITIES, Entity, table_name
 from forumlens.session import new_run_folder
 from forumlens.sources import dumps
 from forumlens.sources.conform import conform
@@ -50,7 +51,8 @@ def load_all(spark: SparkSession, root: str, out_dir: str) -> str:
     """
     folder, lines = f"{out_dir}/tables-{uuid.uuid4().hex[:12]}", read_table(spark, root, "dump_lines")
     work = new_run_folder(spark, "refresh")
-    for e in ENTITIES.values():
+
+    def load(e: Entity) -> None:
         name, columns = table_name(e.name), e.typed_schema().names
         raw, _ = dumps.parse_dump_lines(lines, e.name)
         batch = materialize(conform(raw, e.name), f"{work}/{name}")
@@ -58,6 +60,10 @@ def load_all(spark: SparkSession, root: str, out_dir: str) -> str:
         merge_by_key(read_table(spark, root, name).select(*columns), complete, e.key).write.parquet(table_path(folder, name))
         loaded = complete.count()
         log.info("%s: %d rows loaded, %d with a null key rejected", name, loaded, batch.count() - loaded)
+
+    # A table's last tasks leave machines idle, so the tables are loaded side by side.
+    with ThreadPoolExecutor(len(ENTITIES)) as pool:
+        list(pool.map(load, ENTITIES.values()))
     for name in SIDE_TABLES:
         read_table(spark, root, name).write.parquet(table_path(folder, name))
     return folder
@@ -82,10 +88,14 @@ def run_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     tables under ``root`` stay as they are.
     """
     tables, reports = load_all(spark, root, out_dir), f"{out_dir}/reports"
-    posts.run_posts_reports(spark, tables, f"{reports}/posts")
-    users.run_users_reports(spark, tables, f"{reports}/users")
-    activity.run_votes_reports(spark, tables, f"{reports}/votes")
-    write_report(comments.run_comments_reports(spark, tables, f"{reports}/comments"), f"{reports}/comments/sentiment_per_site")
+
+    def report_comments(spark: SparkSession, tables: str, folder: str) -> None:
+        write_report(comments.run_comments_reports(spark, tables, folder), f"{folder}/sentiment_per_site")
+
+    jobs = {"posts": posts.run_posts_reports, "users": users.run_users_reports,
+            "votes": activity.run_votes_reports, "comments": report_comments}
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        list(pool.map(lambda name: jobs[name](spark, tables, f"{reports}/{name}"), jobs))
     read = spark.read.option("header", "true").option("escape", '"')
     values = [report_values(read_table(spark, tables, table_name(e)), table_name(e), None) for e in ENTITIES]
     values += [report_values(read.csv(f"{reports}/{path}"), name, key) for name, (path, key) in REPORTS.items()]

@@ -1,4 +1,6 @@
 import glob
+import os
+import threading
 
 import duckdb
 import pytest
@@ -42,3 +44,14 @@ def test_reports_follow_from_the_loaded_tables(spark, odd, tmp_folder):
                 expected |= {(name, str(named[key]), c): v for c, v in named.items() if c not in (key, "countrycode")}
         found = {k: v for k, v in got.items() if k[0] == name and k[2] != "n_rows"}
         assert found == pytest.approx(expected, abs=1e-6, nan_ok=True) and found
+
+
+def test_tables_are_loaded_side_by_side(spark, sf001, tmp_folder, monkeypatch):
+    merge, meeting = refresh.merge_by_key, threading.Barrier(2, timeout=60)  # fails if no second load comes
+
+    def merge_in_company(*args):
+        meeting.wait()
+        return merge(*args)
+
+    monkeypatch.setattr(refresh, "merge_by_key", merge_in_company)
+    assert len(os.listdir(refresh.load_all(spark, sf001, tmp_folder))) == 11
