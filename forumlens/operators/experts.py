@@ -1,22 +1,31 @@
 """Who could answer: for each open question, the users who have answered most on its tags.
 
 Scoring every user of a popular tag for every open question would multiply two large
-tables. Two observations keep it small without changing the result. Questions with equal
-tags get equal scores, so only distinct sets of tags are scored. And the best users of a
-single tag already set a mark: whoever is among the best for a set of ``k`` tags reaches at
-least that mark, so has a ``k``-th of it with one of the tags. Only such users are scored.
+tables. Questions with equal tags get equal scores, so only distinct sets of tags are scored.
+A site's users are dealt to groups. Each group is scored in a task that passes on no more than
+its best users of each set, so what is shuffled grows with users and with sets of tags, but not
+with their product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.functions.shipping import ship_by_value
 from forumlens.operators.posts import LATEST_POSTS_SQL
 from forumlens.operators.trends import question_tags
 from forumlens.schemas import ANSWER, QUESTION
 from forumlens.sources.reports import materialize
 
+# Groups of a site's users, and of its sets of tags; every pair of groups meets in one place.
+USER_GROUPS = 8
+SET_GROUPS = 4
+# Tasks that score the groups of all sites.
+SCORING_TASKS = 64
+
 
 def tag_experience(posts: DataFrame) -> DataFrame:
     """``(sites, tag, userid, n)``: the answers each user gave to questions with a tag.
@@ -41,29 +50,56 @@ def open_questions(posts: DataFrame) -> DataFrame:
     )
 
 
+def _score_users(experience: pd.DataFrame, sets: pd.DataFrame, most: int) -> pd.DataFrame:
+    """The ``most`` best of some users for each of some sets of tags; sets that no user knows are left out."""
+    users, place = np.unique(experience["userid"].to_numpy(np.int64), return_inverse=True)
+    counts = experience["n"].to_numpy(np.int64)
+    known = {tag: (place[rows], counts[rows]) for tag, rows in experience.groupby("tag").indices.items()}
+    found = []
+    for site, tags in zip(sets["sites"], sets["tags"]):
+        parts = [known[tag] for tag in tags if tag in known]
+        if not parts:
+            continue
+        scores = np.zeros(len(users), np.int64)
+        for who, n in parts:
+            scores[who] += n  # a user comes once for each tag
+        least = np.partition(scores, -most)[-most] if len(scores) > most else 1
+        best = np.flatnonzero(scores >= max(least, 1))
+        best = best[np.argsort(-scores[best], kind="stable")][:most]  # users are in ascending order
+        found.append((site, tags, scores[best], users[best]))
+    return pd.DataFrame(found, columns=["sites", "tags", "scores", "userids"])
+
+
+def best_of_groups(sets: DataFrame, experience: DataFrame, most: int) -> DataFrame:
+    """``(sites, tags, scores, userids)``: the ``most`` best users of each group of users for each set of tags."""
+    users, some = F.pmod(F.xxhash64("userid"), F.lit(USER_GROUPS)), F.pmod(F.xxhash64("tags"), F.lit(SET_GROUPS))
+    every_group, every_set = (F.explode(F.expr(f"sequence(0L, {n - 1}L)")) for n in (USER_GROUPS, SET_GROUPS))
+    keys = ["sites", "users", "some"]
+    left = experience.select("sites", users.alias("users"), every_set.alias("some"), "tag", "userid", "n")
+    right = sets.select("sites", every_group.alias("users"), some.alias("some"), "tags")
+    ship_by_value(__name__)
+
+    def score(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        return _score_users(one, other, most)
+
+    # Few bytes can mean much work here, so the number of tasks is fixed.
+    return (
+        left.repartition(SCORING_TASKS, *keys).groupBy(*keys)
+        .cogroup(right.repartition(SCORING_TASKS, *keys).groupBy(*keys))
+        .applyInPandas(score, "sites string, tags array<string>, scores array<long>, userids array<long>")
+    )
+
+
 def best_users(sets: DataFrame, experience: DataFrame, most: int) -> DataFrame:
     """``(sites, tags, best)``: the ``most`` users with the highest summed experience for each set of tags.
 
-    ``best`` lists ``(score, userid)``, highest first, equal scores by ascending user.
+    ``experience`` has one row per site, tag and user. ``best`` lists users with their ``score``,
+    highest first, equal scores by ascending user.
     """
-    tagged = sets.select("sites", "tags", F.explode("tags").alias("tag"))
-    order = Window.partitionBy("sites", "tag").orderBy(F.desc("n"))
-    marks = experience.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    marks = marks.where(F.col("place") == most).select("sites", "tag", F.col("n").alias("mark"))
-    longest = tagged.groupBy("sites", "tag").agg(F.max(F.size("tags")).alias("longest"))
-    leading = (
-        experience.join(longest, ["sites", "tag"]).join(marks, ["sites", "tag"], "left")
-        .where(F.col("n") * F.col("longest") >= F.coalesce("mark", F.lit(0))).select("sites", "tag", "userid")
-    )
-    candidates = tagged.join(leading, ["sites", "tag"]).select("sites", "tags", "userid").distinct()
-    scores = (
-        candidates.select("sites", "tags", "userid", F.explode("tags").alias("tag"))
-        .join(experience, ["sites", "tag", "userid"]).groupBy("sites", "tags", "userid").agg(F.sum("n").alias("score"))
-    )
-    place = F.row_number().over(Window.partitionBy("sites", "tags").orderBy(F.desc("score"), "userid"))
-    entry = F.struct("place", "score", "userid")
-    return scores.withColumn("place", place).where(F.col("place") <= most).groupBy("sites", "tags").agg(
-        F.sort_array(F.collect_list(entry)).alias("best")
+    entries = F.transform(F.arrays_zip("scores", "userids"), lambda u: F.struct(
+        (-u["scores"]).alias("order"), u["userids"].alias("userid"), u["scores"].alias("score")))
+    return best_of_groups(sets, experience, most).groupBy("sites", "tags").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, most).alias("best")
     )
 
 

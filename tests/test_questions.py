@@ -135,3 +135,13 @@ def test_best_users_equal_full_scoring(spark):
             scores[user] += n * (tag in own)
         best = sorted(((n, u) for u, n in scores.items() if n), key=lambda s: (-s[0], s[1]))[:6]
         assert found.get(own, []) == best
+
+
+def test_only_the_best_users_of_each_group_are_passed_on(spark):
+    """Many users who know a tag equally well are not multiplied by the sets that have it."""
+    experience = spark.range(3000).selectExpr("'a' sites", "explode(array('x', 'y')) tag", "id userid", "1L n")
+    sets = spark.createDataFrame([("a", ["x", "y", f"z{i}"]) for i in range(50)] + [("b", ["x"])], "sites string, tags array<string>")
+    passed = experts.best_of_groups(sets, experience, 6).selectExpr("sum(size(userids))").first()[0]
+    assert passed == 50 * 6 * experts.USER_GROUPS
+    best = experts.best_users(sets, experience, 6).collect()
+    assert len(best) == 50 and all([(u.score, u.userid) for u in r.best] == [(2, i) for i in range(6)] for r in best)
